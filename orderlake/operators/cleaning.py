@@ -166,35 +166,41 @@ def clean_category_translation(spark: SparkSession, raw_lookup: DataFrame, cfg:
     return patched.unionByName(additions)
 
 
-def clean_products(raw: DataFrame, lookup: DataFrame, cfg: Settings) -> DataFrame:
-    """Typed products with the English category and label resolved from the patched lookup.
+def resolve_categories(raw: DataFrame, lookup: DataFrame, cfg: Settings) -> DataFrame:
+    """Raw product rows with their normalised source category and its English name and label.
 
-    The lookup is a fixed, small table; AQE broadcasts it after checking its size.
+    A NULL category becomes ``unknown``; a name missing from the lookup keeps its
+    source name with English ``unknown``. The lookup is a fixed, small table, so
+    AQE broadcasts it after checking its size.
     """
-    missing_dims = F.lit(False)
-    for c in DIMENSION_COLUMNS:
-        missing_dims = missing_dims | F.col(c).isNull()
-    typed = raw.select(
-        "product_id",
-        F.coalesce(C.norm_lower("product_category_name"), F.lit(cfg.unknown_category)).alias(
-            "product_category_name"
-        ),
-        *[C.parse_int(src).alias(dst) for src, dst in PRODUCT_INTEGERS],
-        missing_dims.cast("int").alias("flag_missing_dimensions"),
+    named = raw.withColumn("raw_category", F.col("product_category_name")).withColumn(
+        "product_category_name",
+        F.coalesce(C.norm_lower("product_category_name"), F.lit(cfg.unknown_category)),
     )
     lk = lookup.select(
         "product_category_name",
         F.col("product_category_name_english").alias("category_name_english"),
         F.col("display_name").alias("category_display_name"),
     )
-    joined = typed.join(lk, "product_category_name", "left")
-    return joined.select(
+    joined = named.join(lk, "product_category_name", "left")
+    return joined.withColumn(
+        "category_name_english", F.coalesce("category_name_english", F.lit(cfg.unknown_category))
+    ).withColumn("category_display_name", F.coalesce("category_display_name", F.lit(cfg.unknown_label)))
+
+
+def clean_products(raw: DataFrame, lookup: DataFrame, cfg: Settings) -> DataFrame:
+    """Typed products with the misspelt columns renamed and the category resolved."""
+    missing_dims = F.lit(False)
+    for c in DIMENSION_COLUMNS:
+        missing_dims = missing_dims | F.col(c).isNull()
+    resolved = resolve_categories(raw, lookup, cfg)
+    return resolved.select(
         "product_id",
         "product_category_name",
-        F.coalesce("category_name_english", F.lit(cfg.unknown_category)).alias("category_name_english"),
-        F.coalesce("category_display_name", F.lit(cfg.unknown_label)).alias("category_display_name"),
-        *[dst for _, dst in PRODUCT_INTEGERS],
-        "flag_missing_dimensions",
+        "category_name_english",
+        "category_display_name",
+        *[C.parse_int(src).alias(dst) for src, dst in PRODUCT_INTEGERS],
+        missing_dims.cast("int").alias("flag_missing_dimensions"),
     )
 
 

@@ -8,7 +8,7 @@ all history so that a person's first-ever order decides their cohort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.config import Settings
@@ -94,17 +94,17 @@ def customer_rfm(base: DataFrame, scores: DataFrame) -> DataFrame:
 
 def segment_mix(rfm: DataFrame) -> DataFrame:
     """Customers and share per segment and per frequency band (two grouping sets in one pass)."""
-    counted = rfm.groupingSets(
-        [["segment"], ["f_band"]], "segment", "f_band"
-    ).agg(F.count(F.lit(1)).alias("customers"), F.grouping_id().alias("gid"))
-    total = rfm.agg(F.count(F.lit(1)).alias("n"))
-    rows = counted.crossJoin(F.broadcast(total)).select(
+    counted = rfm.groupingSets([["segment"], ["f_band"]], "segment", "f_band").agg(
+        F.count(F.lit(1)).alias("customers"), F.grouping_id().alias("gid")
+    )
+    rows = counted.select(
         F.when(F.col("gid") == 1, F.lit("segment")).otherwise(F.lit("f_band")).alias("dimension"),
         F.when(F.col("gid") == 1, F.col("segment")).otherwise(F.col("f_band")).alias("value"),
         F.col("customers").cast("long").alias("customers"),
-        C.pct(F.col("customers"), F.col("n")).alias("share_pct"),
     )
-    return rows
+    # Each dimension partitions all scored customers, so its group counts sum to N.
+    total = F.sum("customers").over(Window.partitionBy("dimension"))
+    return rows.withColumn("share_pct", C.pct(F.col("customers"), total))
 
 
 def recency_cutoffs(rfm: DataFrame) -> DataFrame:

@@ -111,6 +111,13 @@ class Warehouse:
     def object(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def use(self, objects: dict[str, DataFrame]) -> None:
+        """Take objects (for example tables read back from storage) instead of building them."""
+        self._objects.update(objects)
+
+    def built(self, name: str) -> DataFrame:
+        return self._objects[name]
+
     # ------------------------------------------------------------ cleaned tables
 
     @property
