@@ -19,6 +19,7 @@ from orderlake.plans.warehouse import RAW_TABLES, Warehouse, open_warehouse
 from orderlake.sources.raw import RawSource
 from orderlake.sources.storage import new_run_dir
 from orderlake.sources.store import Store
+from orderlake.streaming import landing
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -529,6 +530,19 @@ def check_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.raise_on(result, F.col("status") == "FAIL", "loaded row counts differ from the expected counts")
 
 
+def raw_landing_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the nine inputs with the incremental landing streams, then run it again.
+
+    The first run lands every file; the second finds nothing new and lands 0 rows,
+    which shows that a rerun never lands a file twice. Returns both runs' log rows.
+    """
+    wh = _wh(spark, source_dir)
+    store = _fresh_store(spark, "landing")
+    first = landing.land_new_files(spark, wh.source, store)
+    second = landing.land_new_files(spark, wh.source, store)
+    return first.unionByName(second)
+
+
 def rerun_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     store = _fresh_store(spark, "rerun")
