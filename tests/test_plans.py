@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from orderlake.config import DEFAULT
+from orderlake.operators import analyses
 from orderlake.plans import reports
+from orderlake.plans.warehouse import Warehouse
 
 HEAVY = ["fact_order_items", "customer_rfm", "cohort_retention", "seller_scorecard", "order_residuals", "sales_kpis"]
 
@@ -21,6 +24,8 @@ def test_no_python_evaluation_in_plan(spark, data_dir, name):
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
-    df = reports.year_splits(spark, f"{data_dir}/sf0.001")
+    # A warehouse that keeps no layers, so the plan runs from the raw scan through cleaning.
+    wh = Warehouse(spark, f"{data_dir}/sf0.001", DEFAULT, keep=False)
+    df = analyses.year_splits(wh.orders, wh.cfg)
     plan = _plan(df)
     assert "ReadSchema: struct<order_status:string,order_purchase_timestamp:string>" in plan
