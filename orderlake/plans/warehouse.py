@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.config import DEFAULT, Settings
 from orderlake.operators import cleaning, customers, star
 from orderlake.sources.raw import RawSource
-from orderlake.sources.storage import checkpoint_dir
+from orderlake.sources.storage import checkpoint_dir, keep_as_table, new_run_dir
 
 RAW_TABLES = (
     "orders",
@@ -71,6 +71,7 @@ class Warehouse:
         self.cfg = cfg
         self.keep_layers = keep
         self._objects: dict[str, DataFrame] = dict(overrides or {})
+        self._layer_dir: str | None = None
 
     # ------------------------------------------------------------ plumbing
 
@@ -78,13 +79,21 @@ class Warehouse:
         if name not in self._objects:
             df = build()
             if keep and self.keep_layers:
-                df = self._keep(df)
+                df = self._keep(name, df)
             self._objects[name] = df
         return self._objects[name]
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Cut lineage of a built layer so that later reports and task retries reuse it.
+
+        With a shared checkpoint folder the layer is written there once as Parquet,
+        so reports read back only the columns and row groups they need; a local
+        session without one keeps it persisted.
+        """
         if checkpoint_dir(self.spark):
-            return df.checkpoint(eager=True)
+            if self._layer_dir is None:
+                self._layer_dir = new_run_dir(self.spark, "layers")
+            return keep_as_table(df, f"{self._layer_dir}/{name}")
         return df.persist(StorageLevel.MEMORY_AND_DISK)
 
     def raw(self, table: str) -> DataFrame:

@@ -59,12 +59,19 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut lineage so that later stages (and retries) see exactly the same rows and partitions.
 
-    With a checkpoint folder the data is checkpointed reliably; a local session
-    without one keeps it persisted instead.
+    With a checkpoint folder the data is checkpointed reliably (computed once,
+    then copied from the cache to the folder); a local session without one keeps
+    it persisted instead. Partition order survives, which ranking relies on.
     """
     spark = df.sparkSession
     if checkpoint_dir(spark):
-        return df.checkpoint(eager=eager)
+        if not eager:
+            return df.checkpoint(eager=False)
+        # Without a persist the checkpoint write would compute the whole plan a second time.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     if not is_local(spark):
         raise RuntimeError("spark.checkpoint.dir must be set to cut lineage on a cluster")
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -73,6 +80,16 @@ def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
     return kept
 
 
+def keep_as_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` and return the table read back.
+
+    Unlike a checkpoint, later readers of the table get column pruning and
+    filter pushdown into the scan.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
