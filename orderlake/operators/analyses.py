@@ -182,6 +182,7 @@ def new_vs_returning(fact: DataFrame) -> DataFrame:
 
 
 def like_for_like_yoy(fact: DataFrame, fact_items: DataFrame, calendar: DataFrame) -> DataFrame:
+    # Calendar days of the compared months: a few hundred rows per year, safe to broadcast.
     days = calendar.filter(F.col("is_jan_aug") == 1).select("date_key", "year")
     orders = fact.join(F.broadcast(days), "date_key", "inner").groupBy("year").agg(
         F.count(F.lit(1)).cast("long").alias("orders")

@@ -119,6 +119,7 @@ def monthly_gmv(fact_items: DataFrame) -> DataFrame:
 def _dense_gmv(spark: SparkSession, fact_items: DataFrame, cfg: Settings) -> DataFrame:
     spine = month_spine(spark, cfg)
     sparse = monthly_gmv(fact_items)
+    # One row per calendar month: its size is set by the calendar, not by the data volume.
     return spine.join(F.broadcast(sparse), "month_label", "left").withColumn(
         "gmv", C.zero_money(F.col("gmv"))
     )
@@ -135,6 +136,7 @@ def gmv_yoy(spark: SparkSession, fact_items: DataFrame, cfg: Settings) -> DataFr
     prior = monthly_gmv(fact_items).select(
         (_label_index() + 12).alias("month_index"), F.col("gmv").alias("gmv_prior")
     )
+    # One row per calendar month (bounded by the calendar).
     rows = dense.join(F.broadcast(prior), "month_index", "left")
     change = F.when(
         F.col("gmv_prior") != 0,
@@ -149,6 +151,7 @@ def orders_mom(spark: SparkSession, fact: DataFrame, cfg: Settings) -> DataFrame
         F.count(F.lit(1)).alias("n")
     )
     prior = sparse.select((_label_index() + 1).alias("month_index"), F.col("n").alias("orders_prior"))
+    # Both sides hold one row per calendar month, so broadcasting them is bounded.
     rows = spine.join(F.broadcast(sparse), "month_label", "left").join(F.broadcast(prior), "month_index", "left")
     orders = F.coalesce("n", F.lit(0)).cast("long")
     return rows.select(

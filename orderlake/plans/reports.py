@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.config import DEFAULT
 from orderlake.functions import columns as C
-from orderlake.operators import analyses, checks, cleaning, controls, customers, measures, profiling, reconcile, star
+from orderlake.operators import analyses, checks, cleaning, controls, customers, measures, profiling, reconcile, slicing, star
 from orderlake.plans import jobs
 from orderlake.plans.warehouse import RAW_TABLES, Warehouse, open_warehouse
 from orderlake.sources.raw import RawSource
@@ -184,6 +184,16 @@ def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return measures.sales_kpis(wh.fact_orders, wh.fact_order_items)
 
 
+def category_sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales measures per English category name and purchase year.
+
+    An order counts once in every category it bought in, so AOV is the category's
+    GMV over the orders that bought in it.
+    """
+    wh = _wh(spark, source_dir)
+    return slicing.sales_kpis(wh.star_schema, ["category_name_english", "year"])
+
+
 def delivery_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return measures.delivery_kpis(wh.fact_orders, wh.dim_customer)

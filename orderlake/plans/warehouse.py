@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.config import DEFAULT, Settings
 from orderlake.operators import cleaning, customers, star
+from orderlake.operators.slicing import Star
 from orderlake.sources.raw import RawSource
 from orderlake.sources.storage import checkpoint_dir, keep_as_table, new_run_dir
 
@@ -215,6 +216,18 @@ class Warehouse:
             ),
         )
 
+    @property
+    def star_schema(self) -> Star:
+        """The two facts and four dimensions, for measures sliced by any attribute."""
+        return Star(
+            self.fact_orders,
+            self.fact_order_items,
+            self.dim_customer,
+            self.dim_product,
+            self.dim_seller,
+            self.dim_date,
+        )
+
     @property
     def fact_order_items(self) -> DataFrame:
         return self._get(
