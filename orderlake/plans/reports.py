@@ -194,6 +194,16 @@ def category_sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return slicing.sales_kpis(wh.star_schema, ["category_name_english", "year"])
 
 
+def seller_delivery_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery measures per seller and purchase month.
+
+    An order counts once for every seller it bought from; the late rate is the
+    share of the seller's measurable orders delivered after the estimated date.
+    """
+    wh = _wh(spark, source_dir)
+    return slicing.delivery_kpis(wh.star_schema, ["seller_id", "month_label"])
+
+
 def delivery_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return measures.delivery_kpis(wh.fact_orders, wh.dim_customer)

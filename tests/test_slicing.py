@@ -113,3 +113,19 @@ def test_order_slice_keeps_itemless_orders_and_totals(spark):
 def test_unknown_attribute_is_rejected(spark):
     with pytest.raises(ValueError):
         slicing.sales_kpis(_tiny_star(spark), ["no_such_column"])
+
+
+def test_seller_slice_matches_brute_force(wh):
+    sliced = slicing.delivery_kpis(wh.star_schema, ["seller_id", "month_label"])
+    got = {(r.seller_id, r.month_label): r for r in sliced.collect()}
+    items = wh.fact_order_items.select("order_key", "seller_id").distinct().collect()
+    facts = {r.order_key: r for r in wh.fact_orders.select("order_key", "order_purchase_timestamp", "is_late").collect()}
+    want: dict[tuple, list[int]] = {}
+    for it in items:
+        order = facts[it.order_key]
+        key = (it.seller_id, order.order_purchase_timestamp.strftime("%Y-%m"))
+        late, measurable = want.setdefault(key, [0, 0])
+        want[key] = [late + (order.is_late == 1), measurable + (order.is_late is not None)]
+    assert set(got) == set(want)
+    for key, (late, measurable) in want.items():
+        assert (got[key].late_orders, got[key].measurable_orders) == (late, measurable)
