@@ -57,6 +57,11 @@ STAR_OBJECTS = (
 
 MART_OBJECTS = ("customer_rfm", "cohort_retention")
 
+# Cleaned tables that are only casts and trims of one raw scan. They are not
+# written out: pruning and filters reach the raw Parquet scan through them, so a
+# stored copy would cost a full write and re-read for no saving.
+PROJECTION_TABLES = frozenset({"orders", "customers", "order_items", "payments", "sellers"})
+
 
 class Warehouse:
     def __init__(
@@ -116,7 +121,7 @@ class Warehouse:
             ),
             "reviews": lambda: cleaning.dedupe_reviews(self.raw("reviews")),
         }
-        return self._get(f"clean.{table}", builders[table])
+        return self._get(f"clean.{table}", builders[table], keep=table not in PROJECTION_TABLES)
 
     def object(self, name: str) -> DataFrame:
         return getattr(self, name)
