@@ -212,8 +212,12 @@ def like_for_like_yoy(fact: DataFrame, fact_items: DataFrame, calendar: DataFram
 
 
 def _with_prior_year(df: DataFrame, member: str) -> DataFrame:
-    prior = df.select(member, (F.col("year") + 1).alias("year"), F.col("gmv").alias("prior_gmv"))
-    rows = df.join(prior, [member, "year"], "left")
+    """Add the same member's GMV of the year before; a NULL member is a group of its own."""
+    prior = df.select(
+        F.col(member).alias("__prior_member"), (F.col("year") + 1).alias("__prior_year"), F.col("gmv").alias("prior_gmv")
+    )
+    same = df[member].eqNullSafe(prior["__prior_member"]) & (df["year"] == prior["__prior_year"])
+    rows = df.join(prior, same, "left").drop("__prior_member", "__prior_year")
     return rows.withColumn("yoy_change", C.ratio(F.col("gmv") - F.col("prior_gmv"), F.col("prior_gmv")))
 
 
