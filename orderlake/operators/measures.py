@@ -186,5 +186,6 @@ def cohort_kpis(matrix: DataFrame) -> DataFrame:
     return matrix.groupBy("month_offset").agg(
         F.max("cohort_size").cast("int").alias("cohort_size"),
         F.sum("active_customers").cast("long").alias("active_customers"),
-        F.avg("retention_pct").cast("double").alias("retention_pct"),
+        # Averaged as double: a decimal average would round the mean to eight places.
+        F.avg(F.col("retention_pct").cast("double")).alias("retention_pct"),
     )
