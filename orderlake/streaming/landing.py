@@ -62,7 +62,12 @@ def land_table(
     store: Store,
     max_files_per_trigger: int = 1000,
 ) -> int:
-    """Land the files of one table that arrived since the last run; return the rows landed now."""
+    """Land the files of one table that arrived since the last run; return the rows landed now.
+
+    The count is the growth of the landed table during this call, so rows that a
+    stopped earlier run committed before it could log them are landed once but
+    not counted here.
+    """
     stem = source.input_name(table)
     before = _landed_rows(spark, store, table, stem)
     query = (
