@@ -41,7 +41,9 @@ PERCENT = 80
 #: Shingles that are put last, the most frequent first; only the order depends on them, not the result.
 FREQUENT = 1 << 18
 #: Regions with fewer open documents are compared directly.
-SMALL_REGION = 64
+SMALL_REGION = 256
+#: Pivots of a larger region in each pass.
+PIVOTS = 16
 SKETCH = 64
 
 
@@ -182,16 +184,17 @@ def _neighbours(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
     def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
         key, node, root, n = (table.column(c).to_numpy() for c in ("key", "node", "root", "n"))
         far, sketch = table.column("far").to_numpy(), _sketches(table.column("sketch"))
+        i = np.arange(len(key))
         for step in range(1, len(key)):
-            i = np.flatnonzero(key[:-step] == key[step:])
+            i = i[i < len(key) - step]
+            i = i[key[i] == key[i + step]]
             if not len(i):
                 break
-            j = i + step
             # The windows of the triangle inequality around the region's pivot.
-            near = (root[i] != root[j]) & ~(np.abs(far[i] - far[j]) * 100 > 100 - percent + 1e-6)
-            i, j = i[near], j[near]
-            keep = _may_link(sketch[i], sketch[j], n[i], n[j], percent)
-            yield pa.RecordBatch.from_arrays([pa.array(node[i[keep]]), pa.array(node[j[keep]])], ["a", "b"])
+            a = i[(root[i] != root[i + step]) & ~(np.abs(far[i] - far[i + step]) * 100 > 100 - percent + 1e-6)]
+            a = a[_may_link(sketch[a], sketch[a + step], n[a], n[a + step], percent)]
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[a + step])], ["a", "b"])
 
     for batch in batches:
         table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
@@ -210,12 +213,17 @@ def _window(a: str, b: str, percent: int) -> F.Column:
 
 
 def _open_rows(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows of regions that still hold documents of several groups, with the region's size and next pivots."""
-    rows = rows.drop("root").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    # Pivots come from the smallest groups: a large group then needs no pivot once all else is settled.
-    groups = rows.groupBy("key", "root").agg(F.count("*").alias("n_group"), F.min("node").alias("pivot"))
-    regions = groups.groupBy("key").agg(F.sum("n_group").alias("members"), F.count("*").alias("groups"), F.min(F.struct("n_group", "pivot")).alias("next"))
-    return saved(rows.join(regions.where("groups > 1"), "key").select(*rows.columns, "members", F.col("next.pivot").alias("pivot")), "open")
+    """The rows of regions that still hold documents of several groups, with each row's group and the region's size."""
+    rows = rows.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    regions = rows.groupBy("key").agg(F.count("*").alias("members"), F.min("root").alias("r0"), F.max("root").alias("r1"))
+    return saved(rows.join(regions.where("r0 != r1"), "key").select(*rows.columns, "members"), "open")
+
+
+def _pivots(rows: DataFrame) -> DataFrame:
+    """Up to ``PIVOTS`` documents of each region, each of another group, those of small groups first."""
+    groups = rows.groupBy("key", "root").agg(F.count("*").alias("size"), F.min(F.struct("node", "far")).alias("pivot"))
+    slots = groups.groupBy("key", F.pmod(F.xxhash64("root"), F.lit(PIVOTS))).agg(F.min(F.struct("size", "root", "pivot")).alias("p"))
+    return slots.select("key", F.col("p.pivot.node").alias("pivot"), F.col("p.root").alias("root_p"), F.col("p.pivot.far").alias("far_p"))
 
 
 def _groups(docs: DataFrame, known: DataFrame, text: str, size: int, percent: int) -> DataFrame:
@@ -238,17 +246,18 @@ def _groups(docs: DataFrame, known: DataFrame, text: str, size: int, percent: in
     while True:
         rows = _open_rows(rows, links)
         # Small regions: all that is still apart within the windows.
-        small = rows.where(f"members <= {SMALL_REGION}").join(nodes, "node").select("key", "node", "root", "n", F.coalesce("far", F.lit(np.nan)).alias("far"), "sketch")
+        small = rows.where(f"members <= {SMALL_REGION}").join(nodes, "node").select("key", "node", "root", "n", F.coalesce("far", F.lit(float("nan"))).alias("far"), "sketch")
         close = small.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _neighbours(b, percent), "a long, b long")
-        # Large ones: one more pivot each, then they are parted again.
+        # Large ones: more pivots, then they are parted again.
         rows = rows.where(f"members > {SMALL_REGION}")
-        pivots = rows.where("node = pivot").select("key", F.col("root").alias("root_p"), F.col("far").alias("far_p"))
+        pivots = saved(_pivots(rows), "pivots")
         stars = rows.join(pivots, "key").where("root != root_p").where(_window("far", "far_p", percent))
         pairs = close.union(stars.select(F.col("node").alias("a"), F.col("pivot").alias("b"))).distinct()
         links = saved(links.union(linked(pairs).where(is_linked).select("a", "b")), "links")
-        rows = rows.where("node != pivot").select("key", "node", "far")
-        if rows.isEmpty():
+        if pivots.isEmpty():
             return components(links)
+        settled = pivots.select("key", F.col("pivot").alias("node"))
+        rows = rows.join(settled, ["key", "node"], "left_anti").select("key", "node", "far")
 
 
 def group_near_duplicates(
