@@ -14,7 +14,7 @@ The distance ``1 - |x & y| / |x | y|`` is a metric, and documents link within
    window forms a smaller region, which is joined in the same way.
 3. Small regions compare what is left directly.
 
-Before shingle sets are compared, a sketch of 64 shingle counts bounds the
+Before shingle sets are compared, a sketch of 256 shingle counts bounds the
 distance from below. Pairs that are dropped can't link, so the groups are exact.
 
 Texts split at ASCII white space, without regard to the case of A-Z. A text with
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import words as W
 from orderlake.llm.components import components
-from orderlake.llm.tables import read, saved
+from orderlake.llm.tables import key_filter, may_hold, read, saved
 
 SHINGLE = 5
 PERCENT = 80
@@ -44,7 +44,7 @@ FREQUENT = 1 << 18
 SMALL_REGION = 256
 #: Pivots of a larger region in each pass.
 PIVOTS = 16
-SKETCH = 64
+SKETCH = 256
 
 
 def _frequent_shingles(docs: DataFrame, text: str, size: int) -> np.ndarray:
@@ -80,58 +80,62 @@ def _node(shingles: np.ndarray) -> int:
 def _sketch(shingles: np.ndarray) -> bytes:
     """Shingle counts by hash; their differences never exceed those of the sets."""
     counts = np.bincount((shingles & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH)
-    return np.minimum(counts, 65535).astype(np.uint16).tobytes()
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
 def _documents(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
-    """(row, node, n, sketch) of every document."""
+    """(id, row, key, node, n, sketch) of every document; ``row`` and ``key`` are hashes of its text and of id and text."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [(_node(s), len(s), _sketch(s)) for b in W.blocks(batch.column(1), W.SPACED) for s in W.shingle_sets(b, size)]
             nodes, n, sketches = zip(*sets, strict=True) if sets else ((), (), ())
-            columns = [batch.column(0), batch.column(2), pa.array(nodes, pa.int64()), pa.array(n, pa.int64()), pa.array(sketches, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "row", "node", "n", "sketch"])
+            columns = [*batch.columns[:1], *batch.columns[2:], pa.array(nodes, pa.int64()), pa.array(n, pa.int64()), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "row", "key", "node", "n", "sketch"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    rows = docs.select(F.col(doc_id).alias("id"), text, F.xxhash64(text).alias("row"))
-    return rows.mapInArrow(describe, f"id {kind}, row long, node long, n long, sketch binary")
+    rows = docs.select(F.col(doc_id).alias("id"), text, F.xxhash64(text).alias("row"), F.xxhash64(doc_id, text).alias("key"))
+    return rows.mapInArrow(describe, f"id {kind}, row long, key long, node long, n long, sketch binary")
 
 
 def _regions(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """(key, node) for every first-level region that a document can share with a linked one."""
+    """(key, node, pivot) of every first-level region that different documents share."""
+    context = docs.sparkSession.sparkContext
     order = _frequent_shingles(docs, text, size)
     by_hash = np.argsort(order)
-    ranks = docs.sparkSession.sparkContext.broadcast((order[by_hash], by_hash))
+    ranks = context.broadcast((order[by_hash], by_hash))
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in W.blocks(batch.column(0), W.SPACED):
-                found, nodes, seen = [], [], set()
-                for shingles in W.shingle_sets(block, size):
-                    node, n = _node(shingles), len(shingles)
-                    if n and node not in seen:
-                        seen.add(node)
-                        first = _in_order(shingles, *ranks.value)[: n - -(-percent * n // 100) + 1]
-                        found.append(first)
-                        nodes.append(np.full(len(first), node, dtype=np.int64))
-                if found:
-                    columns = [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(nodes))]
-                    yield pa.RecordBatch.from_arrays(columns, ["key", "node"])
+    def keyed(shared=None) -> DataFrame:
+        def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in W.blocks(batch.column(0), W.SPACED):
+                    found = {}
+                    for shingles in W.shingle_sets(block, size):
+                        node, n = _node(shingles), len(shingles)
+                        if n and node not in found:
+                            first = _in_order(shingles, *ranks.value)[: n - -(-percent * n // 100) + 1]
+                            found[node] = first if shared is None else first[may_hold(shared.value, first)]
+                    if found:
+                        nodes = np.repeat(np.array([*found], dtype=np.int64), [len(x) for x in found.values()])
+                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found.values()]).view(np.int64)), pa.array(nodes)], ["key", "node"])
+
+        return docs.select(text).mapInArrow(keys, "key long, node long")
 
-    return docs.select(text).mapInArrow(keys, "key long, node long")
+    regions = keyed().groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last")
+    regions = saved(regions.select("key", "pivot"), "pivots")
+    return keyed(context.broadcast(key_filter(regions))).distinct().join(regions, "key")
 
 
 def _may_link(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
     """Whether sizes and sketches allow the similarity; ``a`` and ``b`` have a sketch in each row."""
     total = n_a + n_b
-    apart = np.abs(a.astype(np.int32) - b.astype(np.int32)).sum(axis=1)
+    apart = np.abs(a.astype(np.int16) - b).sum(axis=1, dtype=np.int64)
     # With d items in just one of the sets, the similarity is (total - d) / (total + d).
     return 100 * (total - apart) >= percent * (total + apart)
 
 
 def _sketches(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, SKETCH)
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
 
 
 def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -150,14 +154,18 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(test, "a long, b long")
 
 
-def _distances(pairs: DataFrame, docs: DataFrame, known: DataFrame, text: str, size: int) -> DataFrame:
+def _distances(pairs: DataFrame, docs: DataFrame, known: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
     """(a, b, shared, total) of each pair, from the documents' whole shingle sets."""
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    one_of_each = known.join(wanted, "node").groupBy("node").agg(F.min("key").alias("key"))
+    chosen = docs.sparkSession.sparkContext.broadcast(key_filter(one_of_each))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(chosen.value, batch.column(0).to_numpy())))
             for block in W.blocks(batch.column(1), W.SPACED):
-                found = [s.tobytes() for s in W.shingle_sets(block, size)]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[block.first : block.first + len(block)], pa.array(found, pa.binary())], ["node", "shingles"])
+                found = {_node(s): s.tobytes() for s in W.shingle_sets(block, size)}
+                yield pa.RecordBatch.from_arrays([pa.array([*found], pa.int64()), pa.array([*found.values()], pa.binary())], ["node", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,10 +176,8 @@ def _distances(pairs: DataFrame, docs: DataFrame, known: DataFrame, text: str, s
                 total.append(len(x) + len(y) - shared[-1])
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shared, pa.int64()), pa.array(total, pa.int64())], ["a", "b", "shared", "total"])
 
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    one_of_each = known.join(wanted, "node").groupBy("node").agg(F.min("row").alias("row"))
-    texts = docs.select(F.xxhash64(text).alias("row"), text).join(one_of_each, "row").select("node", text)
-    sized = saved(texts.mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"]), "shingles")
+    found = docs.select(F.xxhash64(doc_id, text).alias("key"), text).mapInArrow(sets, "node long, shingles binary")
+    sized = saved(found.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "shingles")
     left, right = (sized.select(F.col("node").alias(x), F.col("shingles").alias(f"s_{x}")) for x in "ab")
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "s_a", "s_b")
     return both.mapInArrow(compare, "a long, b long, shared long, total long")
@@ -226,16 +232,14 @@ def _pivots(rows: DataFrame) -> DataFrame:
     return slots.select("key", F.col("p.pivot.node").alias("pivot"), F.col("p.root").alias("root_p"), F.col("p.pivot.far").alias("far_p"))
 
 
-def _groups(docs: DataFrame, known: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+def _groups(docs: DataFrame, known: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
     """(node, root) of all nodes that are connected with a smaller one."""
     nodes = saved(known.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")), "nodes")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        return _distances(saved(_plausible(pairs, nodes, percent), "pairs"), docs, known, text, size)
+        return _distances(saved(_plausible(pairs, nodes, percent), "pairs"), docs, known, doc_id, text, size)
 
-    keyed = _regions(docs, text, size, percent)
-    shared = keyed.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last")
-    rows = saved(keyed.join(shared.select("key", "pivot"), "key").distinct(), "regions")
+    rows = saved(_regions(docs, text, size, percent), "regions")
     # Every document against its region's pivot.
     stars = rows.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     measured = saved(linked(stars), "distances")
@@ -269,7 +273,7 @@ def group_near_duplicates(
     without shingles has its own id. Repeated rows come back as often as they came.
     """
     known = saved(_documents(docs, doc_id, text, size), "documents")
-    rooted = known.drop("sketch").join(_groups(docs, known, text, size, percent), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = known.drop("sketch").join(_groups(docs, known, doc_id, text, size, percent), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.where("n > 0").groupBy("root").agg(F.min("id").alias("least"))
     return rooted.join(least, "root", "left").select(
         "id", "row", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id")
