@@ -1,39 +1,59 @@
 """Token ids of whole texts by a published tokenizer, encoding each distinct word once.
 
-The tokenizer files in use never join characters across a space between words, so
-a text's ids are those of its words, each with the space before it, end to end. The
-ids of words are kept in the worker. Texts with runs of white space, where this
-would not hold, are encoded whole.
+The tokenizer files in use never join a space with the characters before it. So a
+text is cut before its spaces, and its ids are those of the pieces, end to end. The ids
+of pieces are kept in the worker under a hash, so that a repeated one costs a look-up.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 
-#: Distinct words whose ids a worker keeps; beyond that it starts anew.
-MAX_WORDS = 600_000
-TEXTS_AT_ONCE = 256
-_SPACES = re.compile(r"^ |\s \s|  | $")
+from orderlake.llm import words as W
 
+#: Distinct pieces, and words of the tokenizer's own, that a worker keeps. Half of them stay when there are more.
+MAX_PIECES = 1_200_000
+MAX_WORDS = 300_000
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+#: Bytes that surely belong to no white space: of ASCII, and first bytes of characters.
+_SOLID = W.SPACED & (np.arange(256) < 128)
+_LEADS = _SOLID.copy()
+_LEADS[[*range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
+_LETTER = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
+_MARK = _SOLID & ~_LETTER & ~np.isin(np.arange(256), [*b"'0123456789"])
 
 
-class _Places(dict):
-    """Numbers for keys in the order in which they are first asked for."""
+def _cuts(data: np.ndarray, text_at: np.ndarray) -> np.ndarray:
+    """Offsets of all pieces: places where the tokenizers never join what stands on either side.
 
-    def __missing__(self, key: str) -> int:
-        self[key] = place = len(self)
-        return place
+    White space starts a piece, and so does a mark after a letter. Of a run of white
+    space only a last space goes with the word after it; the run is cut before it.
+    """
+    before, after = data[:-1], data[1:]
+    cut = _SOLID[before] & ~W.SPACED[after] | (after == 32) & np.append(_LEADS[after[1:]], False) | _LETTER[before] & _MARK[after]
+    cut[1:] |= _SOLID[data[:-2]] & (before[1:] == 10) & _SOLID[after[1:]]
+    cut = np.concatenate([[False], cut])
+    cut[text_at[:-1][np.diff(text_at) > 0]] = True
+    return np.flatnonzero(cut)
+
+
+class _Ids(dict):
+    """The ids of the tokenizer's own words, each found when it is first asked for."""
+
+    def __init__(self, model, known=()) -> None:
+        super().__init__(known)
+        self.model = model
+
+    def __missing__(self, word: str) -> list[int]:
+        self[word] = ids = [token.id for token in self.model.tokenize(word)]
+        return ids
 
 
 class Encoder:
@@ -41,48 +61,61 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
-        self.forget()
-
-    def forget(self) -> None:
-        self.places = _Places()
+        tokenizer = Tokenizer.from_file(path)
+        self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+        # A plain word is one word to the tokenizer too, with or without a mark for the space and in its case.
+        self.space = self._words(" a", plain=False)[0][:-1]
+        self.case = str.lower if self._words("A", plain=False) == ["a"] else str
+        self.words = _Ids(tokenizer.model)
+        self.places: dict[int, int] = {}
         self.ids, self.at = np.empty(1 << 16, dtype=np.int32), np.zeros(1, dtype=np.int64)
 
-    def _learn(self) -> None:
-        """Encode the pieces that have a place but no ids yet."""
-        known = len(self.at) - 1
-        if known == len(self.places):
-            return
-        new = [piece for _, piece in zip(range(len(self.places) - known), reversed(self.places), strict=False)][::-1]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        ends = self.at[-1] + np.cumsum([len(x) for x in found])
-        if ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.empty(max(len(self.ids), ends[-1]), dtype=np.int32)])
-        self.ids[self.at[-1] : ends[-1]] = np.fromiter((i for x in found for i in x), dtype=np.int32, count=int(ends[-1] - self.at[-1]))
-        self.at = np.concatenate([self.at, ends])
-
-    def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``end_id``, and where each text begins."""
-        if len(self.places) > MAX_WORDS:
-            self.forget()
-        place, pieces, ends = self.places.__getitem__, [], []
-        for text in texts:
-            text = text or ""
-            if _SPACES.search(text):
-                pieces.append(place(text))
-            elif text:
-                first, *rest = text.split(" ")
-                pieces.append(place(first))
-                pieces.extend(map(place, [f" {word}" for word in rest]))
-            ends.append(len(pieces))
-        self._learn()
-        which = np.array(pieces, dtype=np.int64)
-        size = self.at[which + 1] - self.at[which]
+    def _words(self, piece: str, plain: bool = True) -> list[str]:
+        """The tokenizer's own words in a piece."""
+        word = piece[1:] if piece[0] == " " else piece
+        if plain and word.isascii() and word.isalpha():
+            return [(self.space if piece[0] == " " else "") + self.case(word)]
+        return [word for word, _ in self.split(self.normalize(piece))]
+
+    def _make_room(self) -> None:
+        """Keep half of what was learnt; frequent pieces are among the first."""
+        if len(self.places) > MAX_PIECES:
+            kept = MAX_PIECES // 2
+            self.places = dict(islice(self.places.items(), kept))
+            self.at = self.at[: kept + 1]
+        if len(self.words) > MAX_WORDS:
+            self.words = _Ids(self.words.model, islice(self.words.items(), MAX_WORDS // 2))
+
+    def _learn(self, keys: list[int], pieces: list[str]) -> None:
+        found, ends, ids_of = [], [], self.words
+        for piece in pieces:
+            for word in self._words(piece):
+                found += ids_of[word]
+            ends.append(len(found))
+        self.places.update(zip(keys, count(len(self.at) - 1), strict=False))
+        end = int(self.at[-1]) + len(found)
+        if end > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.empty(max(len(self.ids), end), dtype=np.int32)])
+        self.ids[self.at[-1] : end] = found
+        self.at = np.concatenate([self.at, self.at[-1] + np.array(ends)])
+
+    def encode(self, data: np.ndarray, text_at: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in ``data``, each followed by ``end_id``, and where each text begins."""
+        begins = _cuts(data, text_at) if len(data) > 1 else np.arange(len(data))
+        ends = np.append(begins[1:], len(data))[: len(begins)]
+        keys, first, which = np.unique(W.hash_runs(data, begins, ends, W.EXACT_CODES), return_index=True, return_inverse=True)
+        keys = keys.tolist()
+        self._make_room()
+        if new := [i for i, key in enumerate(keys) if key not in self.places]:
+            raw = data.tobytes()
+            self._learn([keys[i] for i in new], [raw[begins[i] : ends[i]].decode() for i in first[new].tolist()])
+        place = np.fromiter(map(self.places.__getitem__, keys), dtype=np.int64, count=len(keys))[which]
+        size = self.at[place + 1] - self.at[place]
         total = np.concatenate([[0], np.cumsum(size)])
-        flat = self.ids[np.arange(total[-1]) + np.repeat(self.at[which] - total[:-1], size)]
-        stops = total[np.array(ends, dtype=np.int64)]
-        return np.insert(flat, stops, end_id), np.concatenate([[0], stops + np.arange(1, len(ends) + 1)])
+        flat = self.ids[np.arange(total[-1]) + np.repeat(self.at[place] - total[:-1], size)]
+        stops = total[np.searchsorted(begins, text_at[1:])]
+        return np.insert(flat, stops, end_id), np.concatenate([[0], stops + np.arange(1, len(stops) + 1)])
 
 
 @lru_cache(maxsize=2)
@@ -92,9 +125,11 @@ def encoder(path: str) -> Encoder:
 
 
 def encoded(texts: pa.Array, path: str, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(index of the first text, ids, offsets) for a few texts at a time."""
-    for first in range(0, len(texts), TEXTS_AT_ONCE):
-        yield first, *encoder(path).encode(texts[first : first + TEXTS_AT_ONCE].to_pylist(), end_id)
+    """(index of the first text, ids, offsets) for some neighbouring texts at a time."""
+    if len(texts):
+        data, at = W.text_buffer(texts)
+        for first, last in W.parts(at, W.BLOCK_BYTES):
+            yield first, *encoder(path).encode(data[at[first] : at[last]], at[first : last + 1] - at[first], end_id)
 
 
 def id_lists(ids: np.ndarray, at: np.ndarray) -> pa.Array:

@@ -58,8 +58,8 @@ def _frequent_shingles(docs: DataFrame, text: str, size: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(n[often])], ["key", "n"])
 
     found = docs.select(text).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    top = found.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
-    return top["key"].to_numpy(dtype=np.int64).view(np.uint64)[::-1]
+    top = found.orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()
+    return top["key"].to_numpy().view(np.uint64)[::-1]
 
 
 def _in_order(shingles: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:

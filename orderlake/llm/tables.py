@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,12 +46,17 @@ def key_filter(keys: DataFrame) -> np.ndarray:
     saves rows from a shuffle that couldn't match there; it never decides a match.
     """
     bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 58) as int))")
-    found = keys.groupBy((F.col("key").bitwiseAND(FILTER_SIZE - 1)).cast("int").alias("slot")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    found = keys.groupBy((F.col("key").bitwiseAND(FILTER_SIZE - 1)).cast("int").alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
     out = np.zeros(FILTER_SIZE, dtype=np.uint64)
-    out[found["slot"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    out[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return out
 
 
 def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     keys = keys.view(np.uint64)
     return (bits[keys & np.uint64(FILTER_SIZE - 1)] >> (keys >> np.uint64(58))) & np.uint64(1) == 1
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]

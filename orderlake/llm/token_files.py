@@ -55,9 +55,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", t
 
 def with_starts(files: DataFrame) -> DataFrame:
     """The files' rows with ``start``, the number of ids in all documents before."""
-    parts = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))  # one row per file
+    parts = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    return files.join(parts.select("part", F.coalesce(before, F.lit(0)).alias("before")), "part").withColumn("start", F.col("before") + F.col("part_start"))
+    offsets = F.broadcast(parts.select("part", F.coalesce(before, F.lit(0)).alias("before")))  # one row per file
+    return files.join(offsets, "part").withColumn("start", F.col("before") + F.col("part_start"))
 
 
 def token_file_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

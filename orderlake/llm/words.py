@@ -42,14 +42,9 @@ def inverse(base: int) -> int:
     return pow(base, -1, 1 << 64)
 
 
-def _byte_codes() -> np.ndarray:
-    """A random-looking number for each byte, the same for A-Z as for a-z."""
-    codes = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
-    codes[65:91] = codes[97:123]
-    return codes
-
-
-BYTE_CODES = _byte_codes()
+#: A random-looking number for each byte, and the same with A-Z as a-z.
+EXACT_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+FOLDED_CODES = np.concatenate([EXACT_CODES[:65], EXACT_CODES[97:123], EXACT_CODES[91:]])
 #: Words are runs of anything but ASCII white space.
 SPACED = np.ones(256, dtype=bool)
 SPACED[[32, *range(9, 14)]] = False
@@ -74,12 +69,13 @@ class Block:
         return len(self.doc_at) - 1
 
 
-def _hash_words(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_runs(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, codes: np.ndarray = FOLDED_CODES) -> np.ndarray:
+    """A hash of the bytes in each run."""
     if not len(begins):
         return np.empty(0, dtype=np.uint64)
     base = int(_BASE)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_CODES[data] * powers(len(data), base), out=total[1:])
+    np.cumsum(codes[data] * powers(len(data), base), out=total[1:])
     return mix((total[ends] - total[begins]) * powers(len(data), inverse(base))[begins])
 
 
@@ -94,7 +90,7 @@ def _block(first: int, data: np.ndarray, doc_at: np.ndarray, kind: np.ndarray) -
     edges = doc_at[1:][doc_at[1:] > 0] - 1
     stops[edges] = inside[1:-1][edges]
     begins, ends = np.flatnonzero(starts), np.flatnonzero(stops) + 1
-    return Block(first, data, doc_at, _hash_words(data, begins, ends), begins, ends, np.searchsorted(begins, doc_at))
+    return Block(first, data, doc_at, hash_runs(data, begins, ends), begins, ends, np.searchsorted(begins, doc_at))
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -105,18 +101,23 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.empty(0, np.uint8)), offsets
 
 
-def blocks(column: pa.Array, kind: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The column's documents in order, in blocks of about ``limit`` bytes; a longer text is a block by itself."""
-    if not len(column):
-        return
-    data, at = text_buffer(column)
+def parts(at: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """First text and end of neighbouring texts of about ``limit`` bytes; a longer text is a part by itself."""
     first = 0
-    while first < len(column):
+    while first < len(at) - 1:
         last = max(first + 1, int(np.searchsorted(at, at[first] + limit, side="right")) - 1)
-        yield _block(first, data[at[first] : at[last]], at[first : last + 1] - at[first], kind)
+        yield first, last
         first = last
 
 
+def blocks(column: pa.Array, kind: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[Block]:
+    """The column's documents in order, some neighbouring ones at a time."""
+    if len(column):
+        data, at = text_buffer(column)
+        for first, last in parts(at, limit):
+            yield _block(first, data[at[first] : at[last]], at[first : last + 1] - at[first], kind)
+
+
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` neighbouring words, in place order; runs may cross documents."""
     n = len(hashes) - size + 1
@@ -128,11 +129,17 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for short arrays much faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingle_sets(block: Block, size: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingles of each document; a text shorter than a shingle is one shingle."""
     every = windows(block.hashes, size)
     for begin, end in zip(block.word_at[:-1], block.word_at[1:], strict=True):
         if end - begin >= size:
-            yield np.unique(every[begin : end - size + 1])
+            yield distinct(every[begin : end - size + 1])
         else:
             yield windows(block.hashes[begin:end], int(end - begin)) if end > begin else np.empty(0, np.uint64)
