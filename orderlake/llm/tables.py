@@ -60,3 +60,8 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
     return F.transform(F.array(value), use)[0]
+
+
+def is_held_out(doc_id: str, share: int) -> Column:
+    """Whether the checksum of the id as text falls in the one of ``share`` parts that teaches nothing."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % share == 0, F.lit(False))
