@@ -97,9 +97,14 @@ def floor_days_between(start: str | Column, end: str | Column) -> Column:
 
 
 def pct(numerator: Column, denominator: Column, scale: int = 2, precision: int = 5) -> Column:
-    """100 * n / d rounded half-up, NULL when the denominator is 0 or NULL."""
-    ratio = F.try_divide(numerator.cast("decimal(38,10)") * F.lit(100), denominator.cast("decimal(38,10)"))
-    return F.round(ratio, scale).cast(f"decimal({precision},{scale})")
+    """100 * n / d of counts or money, rounded half-up once; NULL when the denominator is 0 or NULL."""
+    n, d = ((x.cast("decimal(20,2)") * 100).cast("decimal(20,0)") for x in (numerator, denominator))
+    # Whole numbers keep a quotient just below one half from being rounded twice.
+    doubled = (F.abs(n) * (200 * 10**scale)).cast("decimal(38,0)") + F.abs(d)
+    divisor = (F.abs(d) * 2).cast("decimal(38,0)")
+    steps = F.try_divide(doubled - doubled % F.nullif(divisor, F.lit(0)), divisor)
+    signed = F.when((n < 0) != (d < 0), -steps).otherwise(steps)
+    return (signed.cast("decimal(20,0)") / 10**scale).cast(f"decimal({precision},{scale})")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -78,7 +78,7 @@ def band_from_rank(rank: Column, n: Column, bands: int, highest_first: bool) ->
     """
     expr = None
     for i in range(1, bands):
-        cut = F.floor(n * F.lit(i) / F.lit(bands))
+        cut = F.floor(n.cast("long") * F.lit(i) / F.lit(bands))
         value = F.lit(bands - i + 1) if highest_first else F.lit(i)
         expr = F.when(rank <= cut, value) if expr is None else expr.when(rank <= cut, value)
     last = F.lit(1) if highest_first else F.lit(bands)

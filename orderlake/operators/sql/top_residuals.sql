@@ -16,7 +16,7 @@ WITH orders AS (
     FROM payments
 ),
 l AS (SELECT order_id, sum(price)::DECIMAL(28,2) AS price_total, sum(freight_value)::DECIMAL(28,2) AS freight_total,
-             sum(price + freight_value)::DECIMAL(28,2) AS item_total
+             (sum(price) + sum(freight_value))::DECIMAL(28,2) AS item_total
       FROM items WHERE order_id IN (SELECT order_id FROM orders WHERE order_status IN ('delivered', 'shipped', 'invoiced', 'processing', 'approved')) GROUP BY 1),
 r AS (SELECT order_id, sum(payment_value)::DECIMAL(28,2) AS payment_total FROM pays GROUP BY 1),
 b AS (SELECT coalesce(l.order_id, r.order_id) AS order_id, price_total, freight_total, item_total, payment_total,

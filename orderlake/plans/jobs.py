@@ -26,7 +26,7 @@ def raw_load(
     expected: dict[str, int] | None = None,
     run_id: int | None = None,
 ) -> DataFrame:
-    """Copy the nine inputs unchanged into the raw layer and log their row counts.
+    """Copy the nine inputs unchanged into the raw layer and, if the counts are as expected, log them.
 
     Counts are observed during the write, so each input is read once. A missing
     input is written as an empty table and counts 0 rows.
@@ -46,10 +46,10 @@ def raw_load(
         count = int(obs.get.get("rows", 0) or 0)
         rows.append((run, name, count, source.path(table)))
     log = spark.createDataFrame(rows, "run_id int, table_name string, row_count bigint, source_file string")
-    store.append_log(log, "load_log")
     if expected is not None:
         gate = checks.check_load_counts(log, expected_counts(spark, expected))
         checks.raise_on(gate, F.col("status") == "FAIL", "raw load counts differ from the expected counts")
+    store.append_log(log, "load_log")
     return log.select("table_name", "row_count", "run_id", "source_file")
 
 

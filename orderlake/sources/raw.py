@@ -7,11 +7,11 @@ cast becomes NULL and is counted.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from orderlake.sources.storage import path_exists
+
 # Column order of each raw table as the upstream system exports it.
 RAW_COLUMNS: dict[str, tuple[str, ...]] = {
     "orders": (
@@ -123,10 +123,8 @@ class RawSource:
         return f"{self.source_dir}/{self.file_names[table]}.{self.fmt}"
 
     def exists(self, table: str) -> bool:
-        path = self.path(table)
-        if "://" in path and not path.startswith("file:"):
-            return True
-        return os.path.exists(path.removeprefix("file:"))
+        """Whether the input is there, on whatever file system Spark reads the path from."""
+        return path_exists(SparkSession.active(), self.path(table))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return read_raw(spark, self.path(table), table, self.fmt)
