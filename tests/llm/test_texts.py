@@ -70,7 +70,7 @@ def test_repeated_words_and_verdicts(spark):
 
 def test_personal_data_spans(spark):
     # The numbers, addresses and accounts here are made up for the test.
-    text = "é a@b.c_x@d.e.f 1.2.3.4 256.1.1.1 4111 1111 1111 1111 x 4111111111111112 +49 (30) 1234567- GB82 WEST 1234 5698 7654 32"
+    text = "é a@b.c_x@d.e.f 1.2.3.4 256.1.1.1 x 4111 1111 1111 1111 x 4111111111111112 +49 (30) 1234567- GB82 WEST 1234 5698 7654 32"
     rows = personal_data.find(spark.createDataFrame([(0, text), (1, None), (2, "9" * 20000)], SCHEMA)).orderBy("doc_id").collect()
     found = [(s.kind, text[s.start : s.end]) for s in rows[0].spans]
     assert found == [
