@@ -19,8 +19,8 @@ import pyarrow as pa
 from orderlake.llm import words as W
 
 #: Distinct pieces, and words of the tokenizer's own, that a worker keeps. Half of them stay when there are more.
-MAX_PIECES = 1_200_000
-MAX_WORDS = 300_000
+MAX_PIECES = 700_000
+MAX_WORDS = 150_000
 
 #: Bytes that surely belong to no white space: of ASCII, and first bytes of characters.
 _SOLID = W.SPACED & (np.arange(256) < 128)
