@@ -8,11 +8,12 @@ The distance ``1 - |x & y| / |x | y|`` is a metric, and documents link within
    shingle; the distance bound limits how far down its own list the first shingle of a
    linked document can stand, so the document is copied to just those regions. (Documents
    as pivots of this level would not part the corpus: nearly all distances are 1.)
-2. In each region one document is the pivot. All others are compared with it. By
-   the triangle inequality, documents whose distances to the pivot differ by more
-   than the bound cannot link. What is not yet connected and lies within this
-   window forms a smaller region, which is joined in the same way.
-3. Small regions compare what is left directly.
+2. In each region one document is the pivot, and each document is compared with the pivot
+   of most of its regions. By the triangle inequality, documents whose distances to a
+   pivot differ by more than the bound cannot link. Only regions that still hold
+   several groups go on; the larger ones get more pivots and are looked through again.
+3. What is left is compared directly, in blocks of a bounded size: a large region is
+   spread over many tasks, and just the pairs that can link leave them.
 
 Before shingle sets are compared, a sketch of 256 shingle counts bounds the
 distance from below. Pairs that are dropped can't link, so the groups are exact.
@@ -40,10 +41,11 @@ SHINGLE = 5
 PERCENT = 80
 #: Shingles that are put last, the most frequent first; only the order depends on them, not the result.
 FREQUENT = 1 << 18
-#: Regions with fewer open documents are compared directly.
+#: Regions with more open documents get further pivots before they are compared directly.
 SMALL_REGION = 256
-#: Pivots of a larger region in each pass.
 PIVOTS = 16
+#: Documents of a region in one block; a task compares two blocks at a time.
+BLOCK = 1024
 SKETCH = 256
 
 
@@ -184,12 +186,13 @@ def _distances(pairs: DataFrame, docs: DataFrame, known: DataFrame, doc_id: str,
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs within small regions that can link and aren't connected yet; rows come sorted by region."""
+    """Pairs of two blocks that can link and aren't connected yet; rows come sorted by ``key``, one for each two blocks."""
     rest: pa.Table | None = None
 
     def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
         key, node, root, n = (table.column(c).to_numpy() for c in ("key", "node", "root", "n"))
         far, sketch = table.column("far").to_numpy(), _sketches(table.column("sketch"))
+        block, other = table.column("block").to_numpy(), table.column("other").to_numpy()
         i = np.arange(len(key))
         for step in range(1, len(key)):
             i = i[i < len(key) - step]
@@ -197,7 +200,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
             if not len(i):
                 break
             # The windows of the triangle inequality around the region's pivot.
-            a = i[(root[i] != root[i + step]) & ~(np.abs(far[i] - far[i + step]) * 100 > 100 - percent + 1e-6)]
+            a = i[(root[i] != root[i + step]) & (other[i] == block[i + step]) & ~(np.abs(far[i] - far[i + step]) * 100 > 100 - percent + 1e-6)]
             a = a[_may_link(sketch[a], sketch[a + step], n[a], n[a + step], percent)]
             if len(a):
                 yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[a + step])], ["a", "b"])
@@ -232,6 +235,15 @@ def _pivots(rows: DataFrame) -> DataFrame:
     return slots.select("key", F.col("p.pivot.node").alias("pivot"), F.col("p.root").alias("root_p"), F.col("p.pivot.far").alias("far_p"))
 
 
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """The rows of each region once for every two of its blocks, sorted by these."""
+    blocks = F.ceil(F.col("members") / BLOCK)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    key = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("key")
+    rows = rows.select(key, "node", "root", "n", F.coalesce("far", F.lit(float("nan"))).alias("far"), "block", "other", "sketch")
+    return rows.repartition("key").sortWithinPartitions("key")
+
+
 def _groups(docs: DataFrame, known: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
     """(node, root) of all nodes that are connected with a smaller one."""
     nodes = saved(known.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")), "nodes")
@@ -240,28 +252,23 @@ def _groups(docs: DataFrame, known: DataFrame, doc_id: str, text: str, size: int
         return _distances(saved(_plausible(pairs, nodes, percent), "pairs"), docs, known, doc_id, text, size)
 
     rows = saved(_regions(docs, text, size, percent), "regions")
-    # Every document against its region's pivot.
-    stars = rows.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    # Every document against one pivot, that of most of its regions; near copies share most of theirs.
+    shared = rows.where("node != pivot").groupBy("node", "pivot").agg(F.count("*").alias("regions"))
+    stars = shared.groupBy(F.col("node").alias("a")).agg(F.max_by("pivot", F.struct("regions", "pivot")).alias("b"))
     measured = saved(linked(stars), "distances")
     is_linked = f"100 * shared >= {percent} * total"
     links = measured.where(is_linked).select("a", "b")
     far = measured.select(F.col("a").alias("node"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("total")).alias("far"))
     rows = rows.where("node != pivot").join(far, ["node", "pivot"], "left").select("key", "node", "far")
-    while True:
-        rows = _open_rows(rows, links)
-        # Small regions: all that is still apart within the windows.
-        small = rows.where(f"members <= {SMALL_REGION}").join(nodes, "node").select("key", "node", "root", "n", F.coalesce("far", F.lit(float("nan"))).alias("far"), "sketch")
-        close = small.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _neighbours(b, percent), "a long, b long")
-        # Large ones: more pivots, then they are parted again.
-        rows = rows.where(f"members > {SMALL_REGION}")
-        pivots = saved(_pivots(rows), "pivots")
-        stars = rows.join(pivots, "key").where("root != root_p").where(_window("far", "far_p", percent))
-        pairs = close.union(stars.select(F.col("node").alias("a"), F.col("pivot").alias("b"))).distinct()
-        links = saved(links.union(linked(pairs).where(is_linked).select("a", "b")), "links")
-        if pivots.isEmpty():
-            return components(links)
-        settled = pivots.select("key", F.col("pivot").alias("node"))
-        rows = rows.join(settled, ["key", "node"], "left_anti").select("key", "node", "far")
+    rows = _open_rows(rows, links)
+    large = rows.where(f"members > {SMALL_REGION}")
+    pivots = saved(_pivots(large), "pivots")
+    stars = large.join(pivots, "key").where("root != root_p").where(_window("far", "far_p", percent))
+    more = linked(stars.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
+    links = saved(links.union(more.where(is_linked).select("a", "b")), "links")
+    rows = _open_rows(rows.select("key", "node", "far"), links)
+    close = _in_blocks(rows.join(nodes, "node")).mapInArrow(lambda b: _neighbours(b, percent), "a long, b long")
+    return components(links.union(linked(close.distinct()).where(is_linked).select("a", "b")))
 
 
 def group_near_duplicates(
