@@ -14,6 +14,7 @@ from orderlake.config import DEFAULT, Settings
 from orderlake.operators import checks, controls
 from orderlake.plans.warehouse import CLEAN_TABLES, MART_OBJECTS, RAW_TABLES, STAR_OBJECTS, Warehouse
 from orderlake.sources.raw import RawSource, raw_schema, read_typed_csv
+from orderlake.sources.storage import join_files, new_run_dir
 from orderlake.sources.store import Store
 
 # ---------------------------------------------------------------- raw layer
@@ -302,21 +303,15 @@ def warehouse_rebuild(
 # ---------------------------------------------------------------- exports and cross-checks
 
 
-def rfm_csv_export(rfm: DataFrame, path: str, single_file_rows: int = 5_000_000) -> DataFrame:
-    """Write the RFM table as UTF-8 CSV with a header, sorted by person, and return it read back.
+def rfm_csv_export(rfm: DataFrame, path: str) -> DataFrame:
+    """Write the RFM table as one UTF-8 CSV with a header, sorted by person, and return it read back.
 
-    Up to ``single_file_rows`` rows the sorted rows go to one file; larger tables are
-    written as sorted range parts (each with its header), read back the same way.
+    Sorted parts are written in parallel and then joined in order, so no task sorts
+    or holds the whole table. The file is in folder ``path``.
     """
+    spark = rfm.sparkSession
     rows = rfm.select(*controls.RFM_EXPORT_COLUMNS).orderBy("customer_unique_id")
-    n = rows.count()
-    out = rows.coalesce(1) if n <= single_file_rows else rows
-    (
-        out.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("quoteAll", False)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    parts = f"{new_run_dir(spark, 'csv-parts')}/rows"
+    rows.write.option("header", False).option("escape", '"').option("encoding", "UTF-8").csv(parts)
+    join_files(spark, parts, f"{path}/customer_rfm.csv", ",".join(rows.columns))
     return read_typed_csv(rfm.sparkSession, path, controls.RFM_EXPORT_SCHEMA)

@@ -38,15 +38,15 @@ def _fresh_store(spark: SparkSession, label: str) -> Store:
 
 
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).orders
+    return _wh(spark, source_dir).written("orders")
 
 
 def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).customers
+    return _wh(spark, source_dir).written("customers")
 
 
 def clean_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).sellers
+    return _wh(spark, source_dir).written("sellers")
 
 
 def geolocation_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,11 +54,11 @@ def geolocation_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).items
+    return _wh(spark, source_dir).written("order_items")
 
 
 def clean_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).payments
+    return _wh(spark, source_dir).written("payments")
 
 
 def category_display_labels(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def category_display_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_category_translation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).category_lookup
+    return _wh(spark, source_dir).written("category_translation")
 
 
 def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,12 +14,13 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.config import DEFAULT, Settings
-from orderlake.operators import cleaning, customers, star
+from orderlake.operators import checks, cleaning, customers, star
 from orderlake.operators.slicing import Star
 from orderlake.sources.raw import RawSource
-from orderlake.sources.storage import checkpoint_dir, keep_as_table, new_run_dir
+from orderlake.sources.storage import checkpoint_dir, keep_as_table, new_run_dir, path_state
 
 RAW_TABLES = (
     "orders",
@@ -57,11 +58,13 @@ STAR_OBJECTS = (
 
 MART_OBJECTS = ("customer_rfm", "cohort_retention")
 
-# Cleaned tables that are only casts and trims of one raw scan. They are not
-# written out: pruning and filters reach the raw Parquet scan through them, so a
-# stored copy would cost a full write and re-read for no saving.
+# Cleaned tables that are only casts and trims of one raw scan. Reports read them
+# straight from that scan unless ``written`` has stored them.
 PROJECTION_TABLES = frozenset({"orders", "customers", "order_items", "payments", "sellers"})
 
+# Cleaned tables that may not be handed on with a missing or repeated key.
+GATED_TABLES = frozenset({"orders", "order_items", "payments", "category_translation"})
+
 
 class Warehouse:
     def __init__(
@@ -78,6 +81,7 @@ class Warehouse:
         self.keep_layers = keep
         self._objects: dict[str, DataFrame] = dict(overrides or {})
         self._layer_dir: str | None = None
+        self._written: set[str] = set()
 
     # ------------------------------------------------------------ plumbing
 
@@ -123,6 +127,19 @@ class Warehouse:
         }
         return self._get(f"clean.{table}", builders[table], keep=table not in PROJECTION_TABLES)
 
+    def written(self, table: str) -> DataFrame:
+        """A cleaned table, stored for later reports; a missing or repeated key in ``GATED_TABLES`` is an error."""
+        found = self.clean(table)
+        if table not in self._written:
+            if table in PROJECTION_TABLES:
+                found = self._keep(table, found)
+            if table in GATED_TABLES:
+                bad = checks.key_violations(found, checks.PRIMARY_KEYS[table])
+                checks.raise_on(bad, F.col("violations") > 0, f"missing or repeated keys in {table}")
+            self._objects[f"clean.{table}"] = found
+            self._written.add(table)
+        return found
+
     def object(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -242,7 +259,7 @@ class Warehouse:
 
     @property
     def excluded_orders(self) -> DataFrame:
-        return self._get("excluded_orders", lambda: star.excluded_orders(self.orders, self.cfg), keep=False)
+        return self._get("excluded_orders", lambda: star.excluded_orders(self.orders, self.cfg))
 
     # ------------------------------------------------------------ marts
 
@@ -284,12 +301,14 @@ class Warehouse:
         )
 
 
-_OPEN: dict[tuple, Warehouse] = {}
+_OPEN: dict[tuple, tuple[tuple, Warehouse]] = {}
 
 
 def open_warehouse(spark: SparkSession, source_dir: str, cfg: Settings = DEFAULT) -> Warehouse:
-    """The session's warehouse over ``source_dir``; built layers are shared by later reports."""
+    """The session's warehouse over ``source_dir``; later reports share its layers until an input changes."""
     key = (spark.sparkContext.applicationId, id(spark), source_dir.rstrip("/"), cfg)
-    if key not in _OPEN:
-        _OPEN[key] = Warehouse(spark, source_dir, cfg)
-    return _OPEN[key]
+    source = RawSource(source_dir)
+    state = tuple(path_state(spark, source.path(table)) for table in RAW_TABLES)
+    if key not in _OPEN or _OPEN[key][0] != state:
+        _OPEN[key] = state, Warehouse(spark, source, cfg)
+    return _OPEN[key][1]

@@ -95,3 +95,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def path_state(spark: SparkSession, path: str) -> tuple[int, ...]:
+    """Bytes, files and time of change of a file or folder; empty if there is none."""
+    if not path_exists(spark, path):
+        return ()
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    held = fs.getContentSummary(hpath)
+    return held.getLength(), held.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
+
+
+def join_files(spark: SparkSession, parts: str, path: str, first_line: str) -> None:
+    """Write ``first_line`` and the part files in folder ``parts``, in order, to one file; bytes are streamed."""
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    target = hadoop.fs.Path(path)
+    fs = target.getFileSystem(conf)
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(f"{first_line}\n", "utf-8"))
+        for name in sorted(status.getPath().toString() for status in fs.globStatus(hadoop.fs.Path(f"{parts}/part-*"))):
+            part = fs.open(hadoop.fs.Path(name))
+            try:
+                hadoop.io.IOUtils.copyBytes(part, out, conf, False)
+            finally:
+                part.close()
+    finally:
+        out.close()

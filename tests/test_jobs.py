@@ -83,3 +83,29 @@ def test_serving_contract_passes(spark, data_dir):
 def test_control_totals_agree_with_star(spark, data_dir):
     out = reports.control_totals_run(spark, f"{data_dir}/sf0.001").collect()
     assert out and all(r.status == "PASS" for r in out), [r for r in out if r.status != "PASS"]
+
+
+def test_clean_reports_follow_their_input_and_stop_at_repeated_keys(spark, data_dir, tmp_path):
+    source = str(tmp_path / "raw")
+    for name in RawSource("").file_names.values():
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    orders = f"{source}/{RawSource('').input_name('orders')}.parquet"
+    before = reports.clean_orders(spark, source).count()
+    one = spark.read.parquet(orders).limit(1)
+    one.withColumn("order_id", F.lit("f" * 32)).write.mode("append").parquet(orders)
+    assert reports.clean_orders(spark, source).count() == before + 1
+    one.write.mode("append").parquet(orders)
+    with pytest.raises(checks.CheckFailed, match="repeated keys in orders"):
+        reports.clean_orders(spark, source)
+
+
+def test_csv_export_joins_many_parts_in_order(spark, data_dir, tmp_path):
+    rfm = reports.customer_rfm(spark, f"{data_dir}/sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        back = jobs.rfm_csv_export(rfm.repartition(8), str(tmp_path / "csv"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert back.count() == rfm.count()
+    lines = (tmp_path / "csv" / "customer_rfm.csv").read_text(encoding="utf-8").splitlines()[1:]
+    assert lines == sorted(lines)
