@@ -51,6 +51,31 @@ def test_groups_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in root if root[i] == i)
 
 
+def test_large_regions_in_many_blocks(spark, monkeypatch):
+    """One crowd of near copies, some linked and some not, over several pivots and blocks."""
+    monkeypatch.setattr(jaccard_join, "SMALL_REGION", 4)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", 2)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 8)
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    docs = []
+    for i in range(60):
+        copy = list(base)
+        for at in rng.sample(range(120), rng.choice([1, 2, 3, 4])):
+            copy[at] = f"x{rng.randrange(10**6)}"
+        docs.append((i, " ".join(copy), "x"))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (text.split() for _, text, _ in docs)]
+    root = list(range(60))
+    for _ in root:
+        for a in range(60):
+            for b in range(60):
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    root[a] = root[b] = min(root[a], root[b])
+    assert 1 < len(set(root)) < 60
+    found = jaccard_join.group_near_duplicates(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert {r.id: r.component_id for r in found} == dict(enumerate(root))
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert jaccard_join.group_near_duplicates(empty).isEmpty()
