@@ -3,6 +3,8 @@
 The tokenizer files in use never join a space with the characters before it. So a
 text is cut before its spaces, and its ids are those of the pieces, end to end. The ids
 of pieces are kept in the worker under a hash, so that a repeated one costs a look-up.
+A text that holds one of the tokenizer's added tokens, such as ``<|endoftext|>``, is one
+piece and goes through the tokenizer as a whole, which gives such a token its own id.
 """
 
 from __future__ import annotations
@@ -66,7 +68,8 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = tokenizer = Tokenizer.from_file(path)
+        self.added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         # A plain word is one word to the tokenizer too, with or without a mark for the space and in its case.
@@ -92,11 +95,26 @@ class Encoder:
         if len(self.words) > MAX_WORDS:
             self.words = _Ids(self.words.model, islice(self.words.items(), MAX_WORDS // 2))
 
-    def _learn(self, keys: list[int], pieces: list[str]) -> None:
+    def _with_added(self, raw: bytes, text_at: np.ndarray) -> np.ndarray:
+        """Which texts hold an added token."""
+        places = []
+        for token in self.added:
+            at = raw.find(token)
+            while at >= 0:
+                places.append(at)
+                at = raw.find(token, at + 1)
+        found = np.zeros(len(text_at) - 1, dtype=bool)
+        found[np.searchsorted(text_at, places, side="right") - 1] = True
+        return found
+
+    def _learn(self, keys: list[int], pieces: list[str], whole: list[bool]) -> None:
         found, ends, ids_of = [], [], self.words
-        for piece in pieces:
-            for word in self._words(piece):
-                found += ids_of[word]
+        for piece, is_whole in zip(pieces, whole, strict=True):
+            if is_whole:
+                found += self.tokenizer.encode(piece, add_special_tokens=False).ids
+            else:
+                for word in self._words(piece):
+                    found += ids_of[word]
             ends.append(len(found))
         self.places.update(zip(keys, count(len(self.at) - 1), strict=False))
         end = int(self.at[-1]) + len(found)
@@ -108,13 +126,18 @@ class Encoder:
     def encode(self, data: np.ndarray, text_at: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in ``data``, each followed by ``end_id``, and where each text begins."""
         begins = _cuts(data, text_at) if len(data) > 1 else np.arange(len(data))
+        raw = data.tobytes()
+        text = np.searchsorted(text_at, begins, side="right") - 1
+        whole = self._with_added(raw, text_at)[text]
+        kept = ~whole | (begins == text_at[text])
+        begins, whole = begins[kept], whole[kept]
         ends = np.append(begins[1:], len(data))[: len(begins)]
         keys, first, which = np.unique(W.hash_runs(data, begins, ends, W.EXACT_CODES), return_index=True, return_inverse=True)
         keys = keys.tolist()
         self._make_room()
         if new := [i for i, key in enumerate(keys) if key not in self.places]:
-            raw = data.tobytes()
-            self._learn([keys[i] for i in new], [raw[begins[i] : ends[i]].decode() for i in first[new].tolist()])
+            at = first[new].tolist()
+            self._learn([keys[i] for i in new], [raw[begins[i] : ends[i]].decode() for i in at], whole[at].tolist())
         place = np.fromiter(map(self.places.__getitem__, keys), dtype=np.int64, count=len(keys))[which]
         size = self.at[place + 1] - self.at[place]
         total = np.concatenate([[0], np.cumsum(size)])

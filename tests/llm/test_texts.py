@@ -17,6 +17,7 @@ from orderlake.llm.encoding import tokenizer_file
 
 TEXTS = [
     None, "", " ", "a  b", "a\n \nb", "é é “ é", "İ Σ ΣΑΣ", "it's 1 234 ５６ <|endoftext|> x", "x\n\n y!!\r\nZ",
+    "a <|endoftext|> b", "<|startoftext|><|endoftext|>", "<|endoftext|", "> a<|endoftext|>", "<|ENDOFTEXT|>",
     "one two three " * 900, "Mixed Case, words. And\nlines of text " * 40,
 ]
 SCHEMA = "doc_id long, text string"
@@ -29,7 +30,6 @@ def docs(spark):
 
 def _ids(name: str, end: int) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, end] for i, t in enumerate(TEXTS)}
 
 
