@@ -49,6 +49,26 @@ def mod_97(account: Column) -> Column:
     return F.aggregate(F.split(moved, ""), F.lit(0), step) == 1
 
 
+#: Characters of an international account number, by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers, with or without spaces: as long as their country's are, so that words after them stay apart.
+
+    Those of other countries end where capitals and digits do.
+    """
+    rest = lambda n: f"[0-9]{{2}}(?: ?[A-Z0-9]){{{n}}}"
+    known = [f"(?:{countries.replace(' ', '|')}){rest(size - 4)}" for size, countries in ACCOUNT_LENGTHS.items()]
+    others = f"(?!{'|'.join(ACCOUNT_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}{rest('11,30')}+"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, others])})(?![A-Za-z0-9])"
+
+
 class Kind(NamedTuple):
     name: str
     pattern: str
@@ -65,7 +85,7 @@ BASE_KINDS = (
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda x: F.length(_digits(x)).between(8, 15), 0.7, "phone|tel|call|mobile"),
 )
 MORE_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", lambda x: mod_97(F.replace(x, F.lit(" "), F.lit(""))), 0.9, "iban|account|bank"),
+    Kind("iban", _account_pattern(), lambda x: mod_97(F.replace(x, F.lit(" "), F.lit(""))), 0.9, "iban|account|bank"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda x: ~x.rlike("^(000|666|9)|-00-|-0000"), 0.3, "ssn|social|security"),
     Kind("secret", r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{24,128}+(?![A-Za-z0-9_])", lambda x: x.rlike("[0-9]") & x.rlike("[A-Za-z]"), 0.2, "token|secret|password|passwd|api.?key"),
 )

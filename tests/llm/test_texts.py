@@ -80,6 +80,17 @@ def test_personal_data_spans(spark):
     assert rows[1].spans == rows[2].spans == []
 
 
+def test_account_numbers_before_other_words(spark):
+    # The account numbers are made up for the test.
+    accounts = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
+    after = ["", " Please pay", " BIC COBADEFF", " 2024 12", " A", ", X"]
+    texts = [(f"IBAN {x}{y}", [x]) for x in accounts for y in after] + [(f"IBAN {x} {y}", [x, y]) for x in accounts for y in accounts]
+    found = personal_data.find(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], SCHEMA)).collect()
+    for r in found:
+        spans = [r.text[s.start : s.end] for s in r.spans if s.kind == "iban"]
+        assert spans == texts[r.doc_id][1]
+
+
 def test_licenses_are_found_when_slightly_changed(spark):
     words = license_scan.TEMPLATES["MIT"][1].split()
     words[20] = "other"
