@@ -8,10 +8,11 @@ The distance ``1 - |x & y| / |x | y|`` is a metric, and documents link within
    shingle; the distance bound limits how far down its own list the first shingle of a
    linked document can stand, so the document is copied to just those regions. (Documents
    as pivots of this level would not part the corpus: nearly all distances are 1.)
-2. In each region one document is the pivot, and each document is compared with the pivot
-   of most of its regions. By the triangle inequality, documents whose distances to a
-   pivot differ by more than the bound cannot link. Only regions that still hold
-   several groups go on; the larger ones get more pivots and are looked through again.
+2. In each region one document is the pivot. Each document is compared with the pivot of
+   most of its regions first, then with the other pivots that this did not connect it to.
+   By the triangle inequality, documents whose distances to a pivot differ by more
+   than the bound cannot link. Only regions that still hold several groups go on; the
+   larger ones get more pivots and are looked through again.
 3. What is left is compared directly, in blocks of a bounded size: a large region is
    spread over many tasks, and just the pairs that can link leave them.
 
@@ -221,6 +222,14 @@ def _window(a: str, b: str, percent: int) -> F.Column:
     return F.coalesce(F.abs(F.col(a) - F.col(b)) * 100 <= 100 - percent + 1e-6, F.lit(True))
 
 
+def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs (a, b) that no chain of links connects."""
+    roots = components(links)
+    for x in "ab":
+        pairs = pairs.join(roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")), x, "left")
+    return pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+
+
 def _open_rows(rows: DataFrame, links: DataFrame) -> DataFrame:
     """The rows of regions that still hold documents of several groups, with each row's group and the region's size."""
     rows = rows.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -253,10 +262,13 @@ def _groups(docs: DataFrame, known: DataFrame, doc_id: str, text: str, size: int
 
     rows = saved(_regions(docs, text, size, percent), "regions")
     # Every document against one pivot, that of most of its regions; near copies share most of theirs.
-    shared = rows.where("node != pivot").groupBy("node", "pivot").agg(F.count("*").alias("regions"))
+    shared = saved(rows.where("node != pivot").groupBy("node", "pivot").agg(F.count("*").alias("regions")), "stars")
     stars = shared.groupBy(F.col("node").alias("a")).agg(F.max_by("pivot", F.struct("regions", "pivot")).alias("b"))
     measured = saved(linked(stars), "distances")
     is_linked = f"100 * shared >= {percent} * total"
+    # Then against the pivots of its other regions, unless links connect the two by now.
+    others = shared.select(F.col("node").alias("a"), F.col("pivot").alias("b")).join(stars, ["a", "b"], "left_anti")
+    measured = measured.union(saved(linked(_apart(others, measured.where(is_linked).select("a", "b"))), "distances"))
     links = measured.where(is_linked).select("a", "b")
     far = measured.select(F.col("a").alias("node"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("total")).alias("far"))
     rows = rows.where("node != pivot").join(far, ["node", "pivot"], "left").select("key", "node", "far")

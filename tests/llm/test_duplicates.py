@@ -76,6 +76,17 @@ def test_large_regions_in_many_blocks(spark, monkeypatch):
     assert {r.id: r.component_id for r in found} == dict(enumerate(root))
 
 
+def test_links_with_a_pivot_of_few_regions(spark):
+    """Texts that link with one document and share as many regions with another, which they don't link with."""
+    docs, expected = [], {}
+    for i in range(0, 1200, 3):
+        words = [f"w{i}x{k}" for k in range(9)]
+        docs += [(i, " ".join(words), "x"), (i + 1, " ".join(words[:8]), "x"), (i + 2, " ".join(words[4:] + [f"y{i}x{k}" for k in range(9)]), "x")]
+        expected |= {i: i, i + 1: i, i + 2: i + 2}  # 4 of 5 shingles, and 1 of 14
+    found = jaccard_join.group_near_duplicates(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert {r.id: r.component_id for r in found} == expected
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert jaccard_join.group_near_duplicates(empty).isEmpty()
