@@ -14,6 +14,8 @@ give an empty manifest.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,29 +48,29 @@ def _leaves(df: DataFrame, key: str, group: str, fields: list[str]) -> DataFrame
 
 
 def _with_start(counts: DataFrame, widths: tuple[int, ...]) -> DataFrame:
-    """``counts`` (tree, part, n, ...) with ``start``, how many ids of the tree lie in smaller parts.
+    """``counts`` (tree, part, n, ...) with ``start``, how many ids of the tree lie in smaller parts, and its ``size``.
 
     Each level sums at most a million rows in one window, whatever the number of ids.
     """
     if not widths:
         before = Window.partitionBy("tree").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-        return counts.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
+        return counts.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0))).withColumn("size", F.sum("n").over(Window.partitionBy("tree")))
     counts = counts.withColumn("above", F.shiftright("part", widths[0]))
     before = Window.partitionBy("tree", "above").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sums = counts.groupBy("tree", F.col("above").alias("part")).agg(F.sum("n").alias("n"))
-    starts = _with_start(sums, widths[1:]).select("tree", F.col("part").alias("above"), F.col("start").alias("base"))
+    starts = _with_start(sums, widths[1:]).select("tree", F.col("part").alias("above"), F.col("start").alias("base"), "size")
     inside = counts.withColumn("inside", F.coalesce(F.sum("n").over(before), F.lit(0)))
     return inside.join(starts, ["tree", "above"]).withColumn("start", F.col("base") + F.col("inside")).drop("above", "base", "inside")
 
 
 def with_places(leaves: DataFrame) -> DataFrame:
-    """``leaves`` with ``place``, the number of smaller ids in the same tree."""
+    """``leaves`` with ``place``, the number of smaller ids in the same tree, and the tree's ``size``."""
     word, bit = F.shiftright("id", 6), F.col("id").bitwiseAND(63).cast("int")
     bits = leaves.groupBy("tree", word.alias("part")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
     words = saved(bits.withColumn("n", F.bit_count("bits").cast("long")), "id-bitmaps")
     smaller = F.col("bits").bitwiseAND(F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), bit)))
     found = leaves.withColumn("part", word).join(_with_start(words, DIRECTORY), ["tree", "part"])
-    return found.select("id", "tree", "leaf", (F.col("start") + F.bit_count(smaller)).alias("place"))
+    return found.select("id", "tree", F.col("leaf").alias("node"), "size", (F.col("start") + F.bit_count(smaller)).alias("place"))
 
 
 # ---------------------------------------------------------------- levels in arrays of slots
@@ -101,35 +103,42 @@ def _siblings(place: str) -> Column:
     return F.transform(F.slice("levels", F.lit(1), F.size("levels") - 1), other)
 
 
-def _with_proofs(nodes: DataFrame) -> DataFrame:
-    """``nodes`` (tree, place, node, size, ...) with ``proof`` and their tree's ``top``."""
-    tiers, level = [], nodes.select("tree", "place", "node", "size")
-    most = nodes.agg(F.max("size")).first()[0] or 0
+def _tiers(nodes: DataFrame) -> list[DataFrame]:
+    """The blocks of the leaves, of the blocks' upper nodes, and so on; a tree ends with the tier in which it is one block."""
+    tiers, most = [], nodes.agg(F.max("size")).first()[0] or 0
     while True:
-        tiers.append(saved(_blocks(level), "merkle-blocks"))
+        tiers.append(saved(_blocks(nodes), "merkle-blocks"))
         if most <= 1 << HEIGHT:
-            break
+            return tiers
         most = -(-most >> HEIGHT)
-        # Trees that are one block already have their root.
-        level = tiers[-1].where(F.col("size") > 1 << HEIGHT).select(
-            "tree", F.col("block").alias("place"), F.element_at("levels", -1)[0].alias("node"), F.ceil(F.col("size") / (1 << HEIGHT)).alias("size")
-        )
-    above = None
-    for tier in reversed(tiers[1:]):
-        places = F.explode(F.sequence(F.lit(0), F.size(F.col("levels")[0]) - 1)).alias("slot")
-        slots = _hung(tier, above).select("*", places).withColumn("place", F.shiftleft("block", HEIGHT) + F.col("slot"))
-        above = slots.select("tree", F.col("place").alias("block"), F.concat(_siblings("place"), "rest").alias("rest"), "top")
-    found = nodes.withColumn("block", F.shiftright("place", HEIGHT)).drop("size").join(_hung(tiers[0], above), ["tree", "block"])
-    return found.withColumn("proof", F.concat(_siblings("place"), "rest")).drop("block", "levels", "rest", "size")
+        upper = F.element_at("levels", -1)[0].alias("node")
+        nodes = tiers[-1].where(F.col("size") > 1 << HEIGHT).select("tree", F.col("block").alias("place"), upper, F.ceil(F.col("size") / (1 << HEIGHT)).alias("size"))
 
 
-def _hung(tier: DataFrame, above: DataFrame | None) -> DataFrame:
-    """Blocks with ``rest``, the proof of their upper node, and ``top``, their tree's root."""
-    none = F.array().cast("array<struct<node: string, first: boolean>>")
-    own = F.when(F.col("size") <= 1 << HEIGHT, F.element_at("levels", -1)[0])
-    if above is None:
-        return tier.withColumn("rest", none).withColumn("top", own)
-    return tier.join(above, ["tree", "block"], "left").withColumn("rest", F.coalesce("rest", none)).withColumn("top", F.coalesce(own, "top"))
+def _tops(tiers: list[DataFrame]) -> DataFrame:
+    """(tree, block, node) of the block at the top of each tree."""
+    return reduce(DataFrame.unionByName, [_own_tops(tier) for tier in tiers])
+
+
+def _own_tops(tier: DataFrame) -> DataFrame:
+    return tier.where(F.col("size") <= 1 << HEIGHT).select("tree", "block", F.element_at("levels", -1)[0].alias("node"))
+
+
+def _with_proofs(nodes: DataFrame, tiers: list[DataFrame], tops: DataFrame) -> DataFrame:
+    """``nodes`` with ``proof``, and what ``tops`` (tree, rest, ...) says of their trees; ``rest`` ends each proof.
+
+    It is handed down from block to block, so that the nodes of a large tree never meet in one place.
+    """
+    above = None
+    for tier in reversed(tiers):
+        ends = _own_tops(tier).drop("node").join(tops, "tree")
+        hung = tier.join(ends if above is None else ends.unionByName(above), ["tree", "block"]).drop("size")
+        if tier is not tiers[0]:
+            slots = hung.withColumn("slot", F.explode(F.sequence(F.lit(0), F.size(F.col("levels")[0]) - 1)))
+            slots = slots.withColumn("place", F.shiftleft("block", HEIGHT) + F.col("slot")).withColumn("rest", F.concat(_siblings("place"), "rest"))
+            above = slots.withColumn("block", F.col("place")).drop("levels", "slot", "place")
+    found = nodes.withColumn("block", F.shiftright("place", HEIGHT)).join(hung, ["tree", "block"])
+    return found.withColumn("proof", F.concat(_siblings("place"), "rest")).drop("block", "levels", "rest", "size")
 
 
 def manifest(df: DataFrame, key: str, group: str, fields: list[str]) -> DataFrame:
@@ -138,17 +147,17 @@ def manifest(df: DataFrame, key: str, group: str, fields: list[str]) -> DataFram
     ``proof`` lists what the leaf is hashed with on its way to the root; see ``folded``.
     """
     leaves = _leaves(df, key, group, fields).where("id IS NOT NULL").groupBy("tree", "id").agg(F.min("leaf").alias("leaf"))
-    leaves = saved(leaves, "merkle-leaves")
-    placed = saved(with_places(leaves), "merkle-places")
-    sizes = placed.groupBy("tree").agg((F.max("place") + 1).alias("size"))
-    rows = _with_proofs(placed.join(sizes, "tree").withColumnRenamed("leaf", "node"))
-    rows = saved(rows.withColumnRenamed("top", "subroot"), "merkle-rows")
-    groups = global_rank(rows.groupBy("tree").agg(F.first("subroot").alias("node")), [F.col("tree")], "rank")
-    groups = groups.select(F.col("tree").alias("name"), F.lit("").alias("tree"), (F.col("rank") - 1).alias("place"), "node")
-    tops = _with_proofs(groups.withColumn("size", F.lit(groups.count()).cast("long")))
-    tops = tops.select(F.col("name").alias("tree"), F.col("proof").alias("over"), F.col("top").alias("root"))
-    found = rows.join(tops, "tree")
-    return found.select("id", "tree", "place", F.col("node").alias("leaf"), "subroot", "root", F.concat("proof", "over").alias("proof"))
+    placed = saved(with_places(saved(leaves, "merkle-leaves")), "merkle-places")
+    tiers = _tiers(placed)
+    subroots = global_rank(_tops(tiers).select("tree", "node"), [F.col("tree")], "rank")
+    groups = subroots.select(F.col("tree").alias("name"), F.lit("").alias("tree"), (F.col("rank") - 1).alias("place"), "node")
+    groups = groups.withColumn("size", F.lit(groups.count()).cast("long"))
+    crown = _tiers(groups)
+    none = F.array().cast("array<struct<node: string, first: boolean>>")
+    over = _with_proofs(groups, crown, _tops(crown).select("tree", F.col("node").alias("root"), none.alias("rest")))
+    over = over.select(F.col("name").alias("tree"), F.col("node").alias("subroot"), "root", F.col("proof").alias("rest"))
+    found = _with_proofs(placed, tiers, saved(over, "merkle-roots"))
+    return saved(found.select("id", "tree", "place", F.col("node").alias("leaf"), "subroot", "root", "proof"), "merkle-manifest")
 
 
 # ---------------------------------------------------------------- proofs
