@@ -14,6 +14,7 @@ from orderlake.config import DEFAULT, Settings
 from orderlake.operators import checks, controls
 from orderlake.plans.warehouse import CLEAN_TABLES, MART_OBJECTS, RAW_TABLES, STAR_OBJECTS, Warehouse
 from orderlake.sources.raw import RawSource, raw_schema, read_typed_csv
+from orderlake.sources.releases import Releases
 from orderlake.sources.storage import join_files, new_run_dir
 from orderlake.sources.store import Store
 
@@ -54,6 +55,11 @@ def raw_load(
     return log.select("table_name", "row_count", "run_id", "source_file")
 
 
+def delivered_rows(spark: SparkSession, source: RawSource) -> dict[str, int]:
+    """Rows in each input, 0 if it is missing."""
+    return {source.input_name(t): source.read(spark, t).count() if source.exists(t) else 0 for t in RAW_TABLES}
+
+
 def expected_counts(spark: SparkSession, expected: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(expected.items()), "table_name string, expected bigint")
 
@@ -234,17 +240,21 @@ def serving_views(wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def serving_publish(
-    spark: SparkSession, store: Store, source: RawSource, cfg: Settings, prefix: str = "serving_"
-) -> DataFrame:
-    """Publish the report's slim views as session views over the written layers and check them."""
+def create_views(spark: SparkSession, store: Store, source: RawSource, cfg: Settings, prefix: str = "serving_") -> None:
+    """Session views for the report over the written layers."""
     wh = _raw_warehouse(spark, store, source, cfg)
     wh.use(_clean_overrides(store))
     wh.use(_star_overrides(store))
     wh.use({n: store.read("mart", n) for n in MART_OBJECTS})
-    views = serving_views(wh)
-    for name, df in views.items():
+    for name, df in serving_views(wh).items():
         df.createOrReplaceTempView(prefix + name)
+
+
+def serving_publish(
+    spark: SparkSession, store: Store, source: RawSource, cfg: Settings, prefix: str = "serving_"
+) -> DataFrame:
+    """Publish the report's slim views as session views over the written layers and check them."""
+    create_views(spark, store, source, cfg, prefix)
     built = store.read_log("build_log")
     latest = built.groupBy("object_name").agg(F.max_by("rows_written", "run_id").alias("n")).collect()
     written = {r["object_name"]: int(r["n"]) for r in latest}
@@ -280,15 +290,21 @@ def check_serving(spark: SparkSession, prefix: str, expected: dict[str, int], cf
 
 
 def warehouse_rebuild(
-    spark: SparkSession, source: RawSource, store: Store, cfg: Settings = DEFAULT, expected: dict[str, int] | None = None
+    spark: SparkSession,
+    source: RawSource,
+    store: Store,
+    cfg: Settings = DEFAULT,
+    expected: dict[str, int] | None = None,
+    run_id: int | None = None,
+    prefix: str = "serving_",
 ) -> DataFrame:
     """Raw load, cleaning, star, marts and serving under one run id; returns the row census."""
-    loaded = raw_load(spark, source, store, expected)
+    loaded = raw_load(spark, source, store, expected, run_id)
     run_id = int(loaded.first()["run_id"])
     clean_build(spark, store, source, cfg, run_id)
     starred = star_build(spark, store, source, cfg, run_id)
     marts = marts_build(spark, store, source, cfg, run_id)
-    served = serving_publish(spark, store, source, cfg)
+    served = serving_publish(spark, store, source, cfg, prefix)
     checks.raise_on(served, F.col("status") == "FAIL", "serving contract broken")
     clean_rows = [(t, store.read("clean", t).count()) for t in CLEAN_TABLES]
     census = (
@@ -300,6 +316,29 @@ def warehouse_rebuild(
     return census
 
 
+def warehouse_refresh(
+    spark: SparkSession, source: RawSource, releases: Releases, cfg: Settings = DEFAULT, expected: dict[str, int] | None = None
+) -> DataFrame:
+    """Replace the warehouse by one built from a new delivery, and show each object's rows before and after.
+
+    ``expected`` holds the row counts that came with the delivery. The new tables, logs and
+    report views take the place of the old ones only after every gate has passed; a refresh
+    that stops leaves the warehouse as it was and can simply be started again. Before the
+    first refresh every object has 0 rows.
+    """
+    before, run_id, store = releases.store(), releases.next_run_id(), releases.draft()
+    census = warehouse_rebuild(spark, source, store, cfg, expected, run_id, prefix="next_")
+    now = store.write(census.coalesce(1), "audit", "census")
+    releases.release(store, run_id)
+    create_views(spark, store, source, cfg)
+    old = before.read("audit", "census") if before else now.limit(0)
+    rows = lambda side: F.coalesce(F.col(side), F.lit(0))
+    both = now.withColumnRenamed("rows", "new").join(old.withColumnRenamed("rows", "old"), ["layer", "object_name"], "full")
+    return both.select(
+        "layer", "object_name", rows("old").alias("previous_rows"), rows("new").alias("current_rows"), (rows("new") - rows("old")).alias("added_rows")
+    )
+
+
 # ---------------------------------------------------------------- exports and cross-checks
 
 

@@ -528,15 +528,26 @@ def check_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _true_counts(wh: Warehouse) -> dict[str, int]:
-    return {wh.source.input_name(t): wh.raw(t).count() for t in RAW_TABLES}
+    return jobs.delivered_rows(wh.spark, wh.source)
 
 
 # ---------------------------------------------------------------- jobs
 
 
-def raw_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = _wh(spark, source_dir)
-    return jobs.raw_load(spark, wh.source, _fresh_store(spark, "raw-load"), _true_counts(wh))
+_RAW_STORES: dict[tuple[str, str], Store] = {}
+
+
+def raw_load(spark: SparkSession, source_dir: str, expected: dict[str, int] | None = None) -> DataFrame:
+    """Load the inputs into the session's raw layer for this folder; each call is a run of its own.
+
+    ``expected`` are the row counts named by whoever delivered the files, by default those
+    that the files hold.
+    """
+    key = spark.sparkContext.applicationId, source_dir.rstrip("/")
+    if key not in _RAW_STORES:
+        _RAW_STORES[key] = _fresh_store(spark, "raw-load")
+    source = RawSource(source_dir)
+    return jobs.raw_load(spark, source, _RAW_STORES[key], expected or jobs.delivered_rows(spark, source))
 
 
 def check_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:

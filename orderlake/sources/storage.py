@@ -97,6 +97,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def new_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file; it is an error if it exists."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.createNewFile(hpath):
+        raise FileExistsError(path)
+
+
 def path_state(spark: SparkSession, path: str) -> tuple[int, ...]:
     """Bytes, files and time of change of a file or folder; empty if there is none."""
     if not path_exists(spark, path):
