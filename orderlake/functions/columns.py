@@ -96,6 +96,15 @@ def floor_days_between(start: str | Column, end: str | Column) -> Column:
     return F.floor(secs / F.lit(86400)).cast("int")
 
 
+def distance_km(lat_a: str | Column, lng_a: str | Column, lat_b: str | Column, lng_b: str | Column) -> Column:
+    """Great-circle distance of two points in degrees on a sphere of 6371 km; NULL if a coordinate is."""
+    a, b = F.radians(col(lat_a)), F.radians(col(lat_b))
+    half = lambda x: F.pow(F.sin(x / 2), 2)
+    chord = half(b - a) + F.cos(a) * F.cos(b) * half(F.radians(col(lng_b)) - F.radians(col(lng_a)))
+    # Rounding can lift the chord of opposite points just above 1.
+    return F.when(chord.isNotNull(), 2 * 6371 * F.asin(F.sqrt(F.least(chord, F.lit(1.0)))))
+
+
 def pct(numerator: Column, denominator: Column, scale: int = 2, precision: int = 5) -> Column:
     """100 * n / d of counts or money, rounded half-up once; NULL when the denominator is 0 or NULL."""
     n, d = ((x.cast("decimal(20,2)") * 100).cast("decimal(20,0)") for x in (numerator, denominator))

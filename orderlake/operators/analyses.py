@@ -16,6 +16,7 @@ from orderlake.functions import columns as C
 from orderlake.operators.measures import month_of_date_key, year_of_date_key
 from orderlake.operators.ranking import band_from_rank, global_rank
 from orderlake.operators.star import item_order_keys, order_person
+from orderlake.sources.storage import materialize
 
 
 def monthly_trend(orders: DataFrame, items: DataFrame, cfg: Settings) -> DataFrame:
@@ -354,3 +355,54 @@ def order_detail(
         "freight_value",
         "delivery_days",
     )
+
+
+# ---------------------------------------------------------------- baskets and shipments
+
+def category_pairs(fact_items: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Categories bought in one order: orders with both, with each, and how much more often than chance.
+
+    Each basket counts its pairs, its categories and itself in one pass, so the item fact is
+    never joined to itself. A basket has at most as many categories as the lookup.
+    """
+    lines = fact_items.select("order_key", "product_key").join(product_dim.select("product_key", "category_name_english"), "product_key")
+    baskets = lines.groupBy("order_key").agg(F.array_sort(F.collect_set("category_name_english")).alias("held"))
+    name = lambda x: x.cast("string")
+    pair = lambda a, b: F.struct(name(a).alias("category_a"), name(b).alias("category_b"))
+    after = lambda a, i: F.transform(F.slice("held", i + 2, F.size("held")), lambda b: pair(a, b))
+    counted = F.concat(
+        F.flatten(F.transform("held", after)), F.transform("held", lambda a: pair(a, F.lit(None))), F.array(pair(F.lit(None), F.lit(None)))
+    )
+    counts = materialize(baskets.select(F.inline(counted)).groupBy("category_a", "category_b").agg(F.count(F.lit(1)).alias("orders")))
+    singles = counts.filter("category_a IS NOT NULL AND category_b IS NULL")
+    all_orders = counts.filter("category_a IS NULL").select("orders").scalar()
+    of = lambda side: singles.select(F.col("category_a").alias(f"category_{side}"), F.col("orders").alias(f"orders_{side}"))
+    pairs = counts.filter("category_b IS NOT NULL").join(of("a"), "category_a").join(of("b"), "category_b")
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.select("category_a", "category_b", "orders", "orders_a", "orders_b", (F.col("orders") * all_orders / by_chance).alias("lift"))
+
+
+def shipping_distance(
+    fact: DataFrame, fact_items: DataFrame, seller_dim: DataFrame, customers: DataFrame, centroids: DataFrame, step_km: int = 250
+) -> DataFrame:
+    """Freight, delivery time and late share of shipments by the distance from seller to customer.
+
+    A shipment is what one seller sends for one order. It goes to the address given for that
+    order, which need not be the person's latest. The distance is NULL if either zip has no centroid.
+    """
+    shipments = fact_items.groupBy("order_key", "seller_key").agg(F.sum("freight_value").alias("freight"))
+    place = centroids.select(
+        F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix"), F.col("geolocation_lat_avg").alias("to_lat"), F.col("geolocation_lng_avg").alias("to_lng")
+    )
+    address = customers.select("customer_id", "customer_zip_code_prefix").join(place, "customer_zip_code_prefix").select("customer_id", "to_lat", "to_lng")
+    orders = fact.select("order_key", "customer_id", "delivery_days", "is_late").join(address, "customer_id", "left")
+    sellers = seller_dim.select("seller_key", F.col("geolocation_lat").alias("from_lat"), F.col("geolocation_lng").alias("from_lng"))
+    rows = shipments.join(orders, "order_key").join(sellers, "seller_key", "left")
+    distance = C.distance_km("from_lat", "from_lng", "to_lat", "to_lng")
+    mean = lambda c: C.ratio(F.sum(c), F.count(c))
+    return rows.groupBy((F.floor(distance / step_km) * step_km).cast("int").alias("distance_km_from")).agg(
+        F.count(F.lit(1)).alias("shipments"),
+        mean("freight").alias("avg_freight"),
+        mean("delivery_days").alias("avg_delivery_days"),
+        mean("is_late").alias("late_rate"),
+    )

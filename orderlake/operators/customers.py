@@ -8,6 +8,8 @@ all history so that a person's first-ever order decides their cohort.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -210,3 +212,26 @@ def cohort_retention(
 def cohort_matrix_split(retention: DataFrame, cfg: Settings) -> DataFrame:
     part = F.when(F.col("cohort_month") == F.lit(cfg.pre_window_cohort), F.lit("sentinel")).otherwise(F.lit("matrix"))
     return retention.select(part.alias("part"), *retention.columns)
+
+
+# ---------------------------------------------------------------- movement between segments
+
+def segments_as_of(fact: DataFrame, when: dt.datetime, cfg: Settings) -> DataFrame:
+    """(customer_unique_id, segment) as it was at ``when``, from the orders purchased before."""
+    people = materialize(
+        fact.filter(F.col("order_purchase_timestamp") < C.ts_lit(when))
+        .groupBy("customer_unique_id")
+        .agg(F.max("order_purchase_timestamp").alias("last_purchase_ts"), F.count(F.lit(1)).alias("frequency"))
+    )
+    ranked = global_rank(people, [F.col("last_purchase_ts").desc(), F.col("customer_unique_id").asc()], "r_rank")
+    score = band_from_rank(F.col("r_rank"), F.lit(people.count()), cfg.score_bands, highest_first=True)
+    return ranked.select("customer_unique_id", segment_col(F.col("frequency"), score).alias("segment"))
+
+
+def segment_migration(rfm: DataFrame, earlier: DataFrame) -> DataFrame:
+    """People by their segment then and now; those without an order then are 'New'."""
+    then = earlier.select("customer_unique_id", F.col("segment").alias("from_segment"))
+    moves = rfm.select("customer_unique_id", F.col("segment").alias("to_segment")).join(then, "customer_unique_id", "left")
+    counts = moves.groupBy(F.coalesce("from_segment", F.lit("New")).alias("from_segment"), "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+    left = F.sum("customers").over(Window.partitionBy("from_segment"))
+    return counts.withColumn("share_pct", C.pct(F.col("customers"), left))

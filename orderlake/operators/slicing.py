@@ -20,13 +20,15 @@ the planner broadcasts them only when their measured size allows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.config import Settings
 from orderlake.functions import columns as C
 
 CUSTOMER_ATTRIBUTES = ("customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state")
@@ -205,3 +207,42 @@ def customer_kpis(star: Star, by: Sequence[str] = (), where: Mapping[str, object
         F.col("repeat_customers").cast("long"),
         C.ratio(F.col("repeat_customers"), F.col("unique_customers")).alias("repeat_rate"),
     )
+
+
+def growth(
+    star: Star, by: Sequence[str], cfg: Settings, where: Mapping[str, object] | None = None
+) -> DataFrame:
+    """GMV and orders of every month of the window per slice value, with the growth measures inside each slice.
+
+    ``gmv_ytd`` runs from January, ``gmv_rolling_12m`` over twelve calendar months,
+    ``yoy_change`` compares with the same month a year earlier and ``mom_change`` the orders
+    with those of the month before; both changes are NULL where there is nothing to compare with.
+    A slice value without orders has no rows. NULL is a slice value of its own.
+
+    Months without sales are filled in by adding a zero to every month of each slice value, so
+    the calendar costs no join and each window holds one slice value's months only.
+    """
+    start, end = (t.year * 12 + t.month - 1 for t in (cfg.window_start, cfg.window_end - dt.timedelta(microseconds=1)))
+    day = F.col("date_key")  # such as 20170131
+    month = (F.floor(day / 10000) * 12 + F.floor(day / 100) % 100 - 1).cast("int").alias("month")
+    orders = sliced_orders(star, by, where).groupBy(*by, month).agg(F.count(F.lit(1)).alias("orders"))
+    items = sliced_items(star, by, where).groupBy(*by, month).agg(C.sum_money("price").alias("gmv"))
+    calendar = orders.select(*by).distinct().select(*by, F.explode(F.sequence(F.lit(start), F.lit(end))).alias("month"))
+    zero, no_money = F.lit(0).cast("long").alias("orders"), F.lit(0).cast("decimal(28,2)").alias("gmv")
+    parts = (orders.select(*by, "month", "orders", no_money), items.select(*by, "month", zero, "gmv"), calendar.select("*", zero, no_money))
+    dense = reduce(DataFrame.unionByName, parts).groupBy(*by, "month").agg(F.sum("orders").alias("orders"), C.sum_money("gmv").alias("gmv"))
+
+    inside = Window.partitionBy(*by).orderBy("month")
+    of_year = Window.partitionBy(*by, F.floor(F.col("month") / 12)).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    change = lambda name, months: C.ratio(F.col(name) - F.lag(name, months).over(inside), F.lag(name, months).over(inside))
+    year = F.floor(F.col("month") / 12).cast("int")
+    return dense.select(
+        *by,
+        F.format_string("%04d-%02d", year, F.col("month") - year * 12 + 1).alias("month_label"),
+        "gmv",
+        "orders",
+        F.sum("gmv").over(of_year).cast("decimal(28,2)").alias("gmv_ytd"),
+        F.sum("gmv").over(inside.rowsBetween(-11, 0)).cast("decimal(28,2)").alias("gmv_rolling_12m"),
+        change("gmv", 12).alias("yoy_change"),
+        change("orders", 1).alias("mom_change"),
+    )

@@ -8,6 +8,8 @@ fresh folder under the shared checkpoint folder for each run.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -534,6 +536,31 @@ def _true_counts(wh: Warehouse) -> dict[str, int]:
 # ---------------------------------------------------------------- jobs
 
 
+def state_growth_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly growth measures for each customer state."""
+    wh = _wh(spark, source_dir)
+    return slicing.growth(wh.star_schema, ["customer_state"], wh.cfg)
+
+
+def category_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which product categories are bought together."""
+    wh = _wh(spark, source_dir)
+    return analyses.category_pairs(wh.fact_order_items, wh.dim_product)
+
+
+def shipping_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What distance does to freight, delivery time and late deliveries."""
+    wh = _wh(spark, source_dir)
+    return analyses.shipping_distance(wh.fact_orders, wh.fact_order_items, wh.dim_seller, wh.customers, wh.centroids)
+
+
+def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How people moved between segments since the start of the snapshot month."""
+    wh = _wh(spark, source_dir)
+    month = dt.datetime.combine(wh.cfg.snapshot_month, dt.time())
+    return customers.segment_migration(wh.customer_rfm, customers.segments_as_of(wh.fact_orders, month, wh.cfg))
+
+
 _RAW_STORES: dict[tuple[str, str], Store] = {}
 
 
