@@ -45,6 +45,27 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs, exact distinct values and characters (Unicode code points) of every column.
+
+    Equal values of a column are counted first, so a value that fills a column is no burden.
+    """
+    frames = []
+    for name, df in tables.items():
+        cells = F.array(*(F.struct(F.lit(c).alias("column_name"), df[c].alias("value")) for c in df.columns))
+        values = df.select(F.explode(cells).alias("cell")).groupBy("cell.column_name", "cell.value").agg(F.count("*").alias("n"))
+        measured = values.groupBy("column_name").agg(
+            F.sum("n").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+            F.coalesce(F.sum(F.char_length("value") * F.col("n")), F.lit(0)).alias("characters"),
+        )
+        # A table without rows still has its columns.
+        columns = df.sparkSession.createDataFrame([(name, c) for c in df.columns], "table_name string, column_name string")
+        frames.append(columns.join(measured, "column_name", "left").fillna(0).select("table_name", *measured.columns))
+    return _union_all(frames)
+
+
 def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     frames = []
     for name, df in tables.items():
@@ -208,8 +229,3 @@ def raw_keys() -> list[tuple[str, list[str]]]:
         ("products", ["product_id"]),
         ("sellers", ["seller_id"]),
     ]
-
-
-def purchase_month(orders: DataFrame) -> F.Column:
-    return C.month_label(C.parse_ts("order_purchase_timestamp"))
-

@@ -577,6 +577,14 @@ def raw_load(spark: SparkSession, source_dir: str, expected: dict[str, int] | No
     return jobs.raw_load(spark, source, _RAW_STORES[key], expected or jobs.delivered_rows(spark, source))
 
 
+def load_profile(spark: SparkSession, source: RawSource) -> DataFrame:
+    """Load the inputs into a raw layer of their own and profile every column that arrived."""
+    store = _fresh_store(spark, "profiled-load")
+    jobs.raw_load(spark, source, store)
+    loaded = jobs.raw_layer(store, source)
+    return profiling.text_profile({loaded.input_name(t): loaded.read(spark, t) for t in RAW_TABLES})
+
+
 def check_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     expected = _true_counts(wh)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from orderlake.sources.csv_records import read_records
 from orderlake.sources.storage import path_exists
 
 # Column order of each raw table as the upstream system exports it.
@@ -91,8 +92,9 @@ DEFAULT_FILE_NAMES: dict[str, str] = {
     "category_translation": "category_translation",
 }
 
-# Tables whose free text may hold quoted line breaks (CSV exports only).
-MULTILINE_TABLES = frozenset({"reviews"})
+
+#: Quotes within a value are doubled; a record that doesn't fit the declared columns stops the read.
+CSV_OPTIONS = {"header": True, "escape": '"', "mode": "FAILFAST", "multiLine": True, "encoding": "UTF-8"}
 
 
 def raw_schema(table: str) -> T.StructType:
@@ -136,26 +138,10 @@ def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("escape", '"')
-            .option("mode", "FAILFAST")
-            .option("multiLine", table in MULTILINE_TABLES)
-            .option("encoding", "UTF-8")
-            .csv(path)
-        )
+        return read_records(spark, path, RAW_COLUMNS[table])
     raise ValueError(f"unsupported raw format: {fmt}")
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read an externally computed CSV straight into declared types; a bad value fails the read."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)

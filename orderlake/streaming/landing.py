@@ -20,9 +20,10 @@ committed batches. Do not also write them with the full ``raw_load`` job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.plans.warehouse import RAW_TABLES
-from orderlake.sources.raw import MULTILINE_TABLES, RawSource, raw_schema
+from orderlake.sources.raw import CSV_OPTIONS, RawSource, raw_schema
 from orderlake.sources.store import Store
 
 LOG_SCHEMA = "run_id int, table_name string, row_count bigint, source_file string"
@@ -36,13 +37,7 @@ def landing_stream(spark: SparkSession, source: RawSource, table: str, max_files
         .option("recursiveFileLookup", True)
     )
     if source.fmt == "csv":
-        reader = (
-            reader.option("header", True)
-            .option("escape", '"')
-            .option("mode", "FAILFAST")
-            .option("multiLine", table in MULTILINE_TABLES)
-            .option("encoding", "UTF-8")
-        )
+        reader = reader.options(**CSV_OPTIONS)
     elif source.fmt != "parquet":
         raise ValueError(f"unsupported raw format: {source.fmt}")
     return reader.format(source.fmt).load(source.path(table))
@@ -62,14 +57,8 @@ def land_table(
     store: Store,
     max_files_per_trigger: int = 1000,
 ) -> int:
-    """Land the files of one table that arrived since the last run; return the rows landed now.
-
-    The count is the growth of the landed table during this call, so rows that a
-    stopped earlier run committed before it could log them are landed once but
-    not counted here.
-    """
+    """Land the files of one table that arrived since the last run; return all rows landed so far."""
     stem = source.input_name(table)
-    before = _landed_rows(spark, store, table, stem)
     query = (
         landing_stream(spark, source, table, max_files_per_trigger)
         .writeStream.format("parquet")
@@ -79,7 +68,7 @@ def land_table(
         .start(store.path("raw", f"{stem}.parquet"))
     )
     query.awaitTermination()
-    return _landed_rows(spark, store, table, stem) - before
+    return _landed_rows(spark, store, table, stem)
 
 
 def land_new_files(
@@ -91,13 +80,17 @@ def land_new_files(
 ) -> DataFrame:
     """Land new files of all nine raw tables and append one load-log row per table.
 
-    A table whose landing path does not exist yet is skipped with a count of 0.
+    A table whose landing path does not exist yet is skipped with a count of 0. The others
+    count what is landed and in no earlier row of the log, so rows that a stopped run had
+    landed are logged by the next one.
     Returns this run's log rows: table name, rows landed, run id and landing path.
     """
     run = store.next_run_id() if run_id is None else run_id
+    logged = dict(store.read_log("load_log").groupBy("table_name").agg(F.sum("row_count")).collect())
     rows = []
     for table in RAW_TABLES:
-        landed = land_table(spark, source, table, store, max_files_per_trigger) if source.exists(table) else 0
+        known = logged.get(source.input_name(table), 0)
+        landed = land_table(spark, source, table, store, max_files_per_trigger) - known if source.exists(table) else 0
         rows.append((run, source.input_name(table), landed, source.path(table)))
     log = spark.createDataFrame(rows, LOG_SCHEMA)
     store.append_log(log, "load_log")

@@ -30,10 +30,13 @@ def test_landing_takes_only_new_files(spark, tmp_path):
     source = RawSource(str(incoming))
     store = Store(spark, str(tmp_path / "warehouse"))
 
-    assert landing.land_table(spark, source, "payments", store) == 3
-    assert landing.land_table(spark, source, "payments", store) == 0
+    landed_rows = lambda: {r.table_name: r.row_count for r in landing.land_new_files(spark, source, store).collect()}["payments"]
+    assert landed_rows() == 3
+    assert landed_rows() == 0
     _drop(spark, folder, "b", second)
-    assert landing.land_table(spark, source, "payments", store) == 2
+    # A run that stops before it writes its log: the next one logs these rows.
+    assert landing.land_table(spark, source, "payments", store) == 5
+    assert landed_rows() == 2
     landed = store.read("raw", "payments.parquet")
     assert landed.schema == raw_schema("payments")
     assert rows(landed) == rows(spark.createDataFrame(first + second, raw_schema("payments")))
