@@ -78,8 +78,6 @@ class Settings:
     # Number of equal-count score bands in RFM scoring.
     score_bands: int = 5
     seller_bands: int = 10
-    # Groups larger than this are ranked by a distributed sort instead of one window task.
-    hot_group_rows: int = 2_000_000
     top_k: int = 10
     residual_percentiles: tuple[float, ...] = (0.50, 0.75, 0.90, 0.95, 0.99)
     scoped_states: tuple[str, ...] = ("AQ", "QT")

@@ -134,13 +134,15 @@ def check_foreign_keys(relations: Sequence[tuple[str, DataFrame, F.Column, DataF
 
 
 def check_cast_loss(pairs: Sequence[tuple[str, str, DataFrame, F.Column, F.Column]]) -> DataFrame:
-    """Per (table, column): rows whose raw text is present but whose cleaned value is lost."""
-    frames = [
-        df.agg(F.count_if(raw.isNotNull() & lost).cast("long").alias("lost")).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "lost"
-        )
-        for table, column, df, raw, lost in pairs
-    ]
+    """Per (table, column): rows whose raw text is present but whose cleaned value is lost; one scan for each input."""
+    inputs: dict[int, list] = {}
+    for pair in pairs:
+        inputs.setdefault(id(pair[2]), []).append(pair)
+    frames = []
+    for held in inputs.values():
+        counts = held[0][2].agg(*(F.count_if(raw.isNotNull() & lost).alias(f"c{i}") for i, (*_, raw, lost) in enumerate(held)))
+        named = (F.struct(F.lit(pair[0]).alias("table_name"), F.lit(pair[1]).alias("column_name"), F.col(f"c{i}").alias("lost")) for i, pair in enumerate(held))
+        frames.append(counts.select(F.inline(F.array(*named))))
     return _union_all(frames)
 
 

@@ -14,6 +14,7 @@ Only the per-partition counts are broadcast; their size is the partition count.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from orderlake.sources.storage import materialize
 
 _PID = "__rank_pid"
 _MID = "__rank_mid"
+_PART, _VALUE, _CARRY = "__sum_part", "__sum_value", "__sum_carry"
 
 
 def global_rank(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:
@@ -38,36 +40,25 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFra
     )
 
 
-def sequence_within_groups(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_by: Sequence[Column],
-    name: str,
-    hot_rows: int,
+def with_sum_before(
+    df: DataFrame, value: Column, order_by: Sequence[Column], part: Column, name: str, group_cols: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``name`` = 1, 2, ... within each group in ``order_by`` order.
+    """Add ``name``, the sum of ``value`` over all earlier rows of the group in ``order_by`` order.
 
-    Ordinary groups are numbered by a partitioned window. Groups with more than
-    ``hot_rows`` rows (at most total / hot_rows of them, so their key list is
-    small by construction) are numbered by a distributed global sort instead, so a
-    group holding a large share of the rows is split across many tasks.
+    ``part`` is a column that never falls in that order, such as the day of a time. Rows are
+    summed within each part, and each part carries on from those before it. So the rows of a
+    large group are spread over its parts, and one task only sees a group's list of parts.
+    Null group values are a group.
     """
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__grp_n"))
-    hot = sizes.filter(F.col("__grp_n") > F.lit(hot_rows)).select(*group_cols)
-    w = Window.partitionBy(*group_cols).orderBy(*order_by)
-    if hot.limit(1).count() == 0:
-        return df.withColumn(name, F.row_number().over(w).cast("int"))
-    hot = materialize(hot)
-    normal = df.join(F.broadcast(hot), list(group_cols), "left_anti").withColumn(
-        name, F.row_number().over(w).cast("int")
-    )
-    hot_rows_df = df.join(F.broadcast(hot), list(group_cols), "left_semi")
-    ranked = global_rank(hot_rows_df, [*[F.col(c).asc() for c in group_cols], *order_by], "__grp_rank")
-    start = ranked.groupBy(*group_cols).agg(F.min("__grp_rank").alias("__grp_start"))
-    numbered = ranked.join(F.broadcast(start), list(group_cols), "inner").withColumn(
-        name, (F.col("__grp_rank") - F.col("__grp_start") + 1).cast("int")
-    )
-    return normal.unionByName(numbered.drop("__grp_rank", "__grp_start"))
+    keys = [*group_cols, _PART]
+    rows = df.withColumn(_VALUE, value).withColumn(_PART, part)
+    before = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*keys).agg(F.sum(_VALUE).alias(_VALUE))
+    carried = sums.select(*(F.col(k).alias(f"{k}__of") for k in keys), F.coalesce(F.sum(_VALUE).over(before), F.lit(0)).alias(_CARRY))
+    inside = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn(name, F.coalesce(F.sum(_VALUE).over(inside), F.lit(0)))
+    found = rows.join(carried, reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"{k}__of")) for k in keys)))
+    return found.select(*df.columns, (F.col(name) + F.col(_CARRY)).cast("long").alias(name))
 
 
 def band_from_rank(rank: Column, n: Column, bands: int, highest_first: bool) -> Column:

@@ -9,13 +9,13 @@ the chain instead of re-shuffling for each child.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.config import Settings
 from orderlake.functions import columns as C
 from orderlake.operators.cleaning import ORDER_TIMES
-from orderlake.operators.ranking import global_rank, sequence_within_groups
+from orderlake.operators.ranking import global_rank, with_sum_before
 
 
 # ---------------------------------------------------------------- populations
@@ -212,18 +212,13 @@ def order_sequence(orders: DataFrame, customers: DataFrame, cfg: Settings) -> Da
     """Each person's in-scope orders over all history numbered by purchase time, then order id."""
     history = in_scope_orders(orders, cfg).filter(F.col("order_purchase_timestamp").isNotNull())
     rows = order_person(history.select("order_id", "customer_id", "order_purchase_timestamp"), customers)
-    seq = sequence_within_groups(
-        rows,
-        ["customer_unique_id"],
-        [F.col("order_purchase_timestamp").asc(), F.col("order_id").asc()],
-        "customer_order_seq",
-        cfg.hot_group_rows,
-    )
-    return seq.select(
+    order = [F.col("order_purchase_timestamp").asc(), F.col("order_id").asc()]
+    counted = with_sum_before(rows, F.lit(1), order, F.to_date("order_purchase_timestamp"), "earlier", ["customer_unique_id"])
+    return counted.select(
         "order_id",
         "customer_unique_id",
-        "customer_order_seq",
-        (F.col("customer_order_seq") == 1).cast("int").alias("is_first_order"),
+        (F.col("earlier") + 1).cast("int").alias("customer_order_seq"),
+        (F.col("earlier") == 0).cast("int").alias("is_first_order"),
     )
 
 
@@ -275,11 +270,12 @@ def fact_orders(
     sequence: DataFrame,
     cfg: Settings,
 ) -> DataFrame:
-    """One row per population order that has a customer row."""
+    """One row per population order that has a customer row; keys are ranked on the order ids alone."""
     pop = order_person(population_orders(orders, cfg), customers)
-    keyed_people = customer_dim.select("customer_unique_id", "customer_key")
+    kept = pop.join(customer_dim.select("customer_unique_id", "customer_key"), "customer_unique_id", "inner")
+    keys = global_rank(kept.select("order_id"), [F.col("order_id").asc()], "order_key")
     rows = (
-        pop.join(keyed_people, "customer_unique_id", "inner")
+        kept.join(keys, "order_id", "inner")
         .join(reviews.select("order_id", "review_score"), "order_id", "left")
         .join(item_rollup(items), "order_id", "left")
         .join(payment_rollup(payments), "order_id", "left")
@@ -290,9 +286,11 @@ def fact_orders(
         .withColumn("item_count", F.coalesce("item_count", F.lit(0)).cast("int"))
         .withColumn("seller_count", F.coalesce("seller_count", F.lit(0)).cast("int"))
     )
-    keyed = global_rank(rows, [F.col("order_id").asc()], "order_key")
-    return keyed.select(*FACT_ORDER_COLUMNS)
+    return rows.select(*FACT_ORDER_COLUMNS)
+
 
+#: Orders whose lines are counted together when item keys are dealt: two to this power.
+ORDER_RANGE_BITS = 16
 
 FACT_ITEM_COLUMNS = (
     "order_item_key",
@@ -320,6 +318,7 @@ def fact_order_items(
 ) -> DataFrame:
     """One row per item line of a fact order whose product and seller are in the dimensions.
 
+    Lines are numbered within their order, from the number of lines that earlier orders have.
     The seller join meets a hot seller key; AQE's skew-join handling splits that
     partition, and the small seller dimension is broadcast when its size allows.
     """
@@ -331,5 +330,9 @@ def fact_order_items(
         .join(product_dim.select("product_id", "product_key"), "product_id", "inner")
         .join(seller_dim.select("seller_id", "seller_key"), "seller_id", "inner")
     )
-    keyed = global_rank(rows, [F.col("order_id").asc(), F.col("order_item_id").asc_nulls_first()], "order_item_key")
-    return keyed.select(*FACT_ITEM_COLUMNS)
+    lines = rows.groupBy("order_key").agg(F.count("*").alias("lines"))
+    range_of_orders = F.shiftright("order_key", ORDER_RANGE_BITS)
+    starts = with_sum_before(lines, F.col("lines"), [F.col("order_key").asc()], range_of_orders, "lines_before")
+    line = F.row_number().over(Window.partitionBy("order_key").orderBy(F.col("order_item_id").asc_nulls_first()))
+    keyed = rows.join(starts.select("order_key", "lines_before"), "order_key", "inner")
+    return keyed.withColumn("order_item_key", F.col("lines_before") + line).select(*FACT_ITEM_COLUMNS)

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.ranking import band_from_rank, global_rank, sequence_within_groups
+from orderlake.operators.ranking import band_from_rank, global_rank, with_sum_before
 
 
 def test_global_rank_matches_sorted_order(spark):
@@ -28,18 +28,19 @@ def test_global_rank_is_stable_across_partitionings(spark):
     assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
 
 
-def test_sequence_splits_hot_groups_exactly(spark):
+def test_sums_before_carry_on_from_part_to_part(spark):
     random.seed(3)
-    # one group holds a third of the rows
-    data = [("hot", f"o{i:04d}", random.randint(0, 50)) for i in range(300)]
-    data += [(f"g{i % 40}", f"p{i:04d}", random.randint(0, 50)) for i in range(600)]
-    df = spark.createDataFrame(data, "g string, o string, t int").repartition(5)
+    # one group holds a third of the rows, and one has no name
+    data = [("hot", f"o{i:04d}", random.randint(0, 50), random.randint(-3, 9)) for i in range(300)]
+    data += [(f"g{i % 40}" if i % 40 else None, f"p{i:04d}", random.randint(0, 50), 1) for i in range(600)]
+    df = spark.createDataFrame(data, "g string, o string, t int, v int").repartition(5)
     order = [F.col("t").asc(), F.col("o").asc()]
-    split = sequence_within_groups(df, ["g"], order, "seq", hot_rows=100)
-    plain = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
-    assert sorted(tuple(r) for r in split.select("g", "o", "seq").collect()) == sorted(
-        tuple(r) for r in plain.select("g", "o", "seq").collect()
-    )
+    found = with_sum_before(df, F.col("v"), order, F.floor(F.col("t") / 7), "before", ["g"]).collect()
+    assert len(found) == len(data)
+    for r in found:
+        assert r.before == sum(v for g, o, t, v in data if g == r.g and (t, o) < (r.t, r.o))
+    whole = with_sum_before(df, F.lit(1), order, F.col("t"), "before").collect()
+    assert [r.before for r in sorted(whole, key=lambda r: (r.t, r.o))] == list(range(len(data)))
 
 
 def test_bands_cut_at_floored_fifths(spark):
