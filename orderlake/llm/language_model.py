@@ -1,17 +1,18 @@
 """Scoring texts with a hidden Markov model that is trained on the same corpus.
 
-Baum-Welch runs over all training documents: each task sums the expected state changes
-and words per state of its documents, Spark adds them up, and the next pass uses the
-result. A first guess comes from a bounded number of runs of words. The model names
-the most frequent words; all others are one symbol, times the word's share among
-them, so probabilities cover every word. The scaled forward recursion gives a text's exact
-likelihood.
+Baum-Welch runs over all training documents until the likelihood hardly rises: each task
+sums the expected state changes and, for each word, how often each state gave it; Spark adds
+them up, and the next pass uses the result. The first guess comes from a bounded number of
+runs of words. A state gives a word with its share in all texts, times how much likelier the
+state is where the word stands. The scaled forward recursion gives a text's exact likelihood.
+
+What is learnt of frequent words is broadcast. All others share one guess at their state until the last
+pass, which learns the states of each of them. That table grows with the corpus and is joined
+with the texts that hold its words, so nothing that grows has to fit a task.
 
 Words split at ASCII white space, without regard to the case of A-Z; each text ends with
-an end token. Counts cover all training documents: those of the frequent words are
-broadcast, and those of the rest are joined, so no table has to fit a task. A null text is
-empty and has just the end token. Rows without an id are never held out; equal rows are
-scored alike.
+an end token. A null text is empty and has just the end token. Rows without an id are never
+held out; equal rows are scored alike. Without training texts every state is equally likely.
 """
 
 from __future__ import annotations
@@ -25,19 +26,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import words as W
-from orderlake.llm.tables import is_held_out, read, saved
+from orderlake.llm.tables import is_held_out, most_frequent, read, saved
 
 STATES = 4
-#: Words with a symbol of their own; counts that are broadcast; both bounds hold for any corpus.
-SYMBOLS = 1 << 14
+#: Words whose counts and states are broadcast; the bound holds for any corpus.
 FREQUENT = 1 << 18
-#: Words that train as one sequence, and sequences behind the first guess.
+#: Words that train as one sequence, sequences behind the first guess, and such looked at together.
 RUN = 64
 FIRST_RUNS = 8000
+RUNS_AT_ONCE = 2048
 FIRST_PASSES = 25
-PASSES = 2
+#: Passes over all training texts: at most so many, and no more once a token's log10 probability rises by less.
+PASSES = 4
+LEAST_GAIN = 0.002
 SMOOTHING = 0.1
+#: How many occurrences the states of an average rare word count for in those of every word.
+PRIOR = 1.0
 END = np.uint64(0xE4D)
+_SUMS = [f"s{s}" for s in range(STATES)]
 
 
 def tokens(block: W.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -47,76 +53,95 @@ def tokens(block: W.Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Vocabulary:
-    """Counts of the frequent words and the sums over all words."""
+    """The frequent words with their counts, and the sums over all words."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> None:
         order = np.argsort(words)
         self.words, self.counts = words[order], counts[order]
-        self.symbols = np.minimum(order, SYMBOLS)  # the words come most frequent first
-        self.total, self.distinct = total, distinct
-        named = counts[:SYMBOLS]
-        self.other_log = np.log10(max(total - int(named.sum()), 0) + SMOOTHING * (distinct - len(named) + 1))
-        self.total_log = np.log10(total + SMOOTHING * (distinct + 1))
-
-    def look_up(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's symbol, and its count or -1 if that isn't here."""
+        self.norm = total + SMOOTHING * (distinct + 1)
+        self.shares = (self.counts + SMOOTHING) / self.norm
+
+    def look_up(self, found: np.ndarray) -> np.ndarray:
+        """The place of each token's word, or -1 if it is not frequent."""
         if not len(self.words):
-            return np.full(len(found), SYMBOLS), np.full(len(found), -1)
+            return np.full(len(found), -1, dtype=np.int32)
         at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
-        known = self.words[at] == found
-        return np.where(known, self.symbols[at], SYMBOLS), np.where(known, self.counts[at], -1)
+        return np.where(self.words[at] == found, at, -1).astype(np.int32)
+
+
+def runs_of(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text in runs of at most ``RUN`` tokens: begin and end of each, and every text's first run."""
+    n_runs = -(-np.diff(at) // RUN)
+    run_at = np.concatenate([[0], np.cumsum(n_runs)])
+    text = np.repeat(np.arange(len(n_runs)), n_runs)
+    begin = at[text] + (np.arange(run_at[-1]) - run_at[text]) * RUN
+    return begin, np.minimum(begin + RUN, at[text + 1]), run_at
 
 
 class Model:
-    def __init__(self, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> None:
-        self.start, self.moves, self.emits = start, moves, emits  # emits: a row of states for each symbol
+    """``likelier`` has a row for each frequent word and a last one for all others."""
+
+    def __init__(self, start: np.ndarray, moves: np.ndarray, likelier: np.ndarray) -> None:
+        self.start, self.moves, self.likelier = start, moves, likelier
 
     @classmethod
-    def estimate(cls, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Model:
-        """The likeliest model for expected counts, each smoothed by what all states have in common."""
-        emits = emits + SMOOTHING * (emits.sum(axis=1, keepdims=True) + SMOOTHING) / emits.shape[1]
-        moves = moves + 1.0
-        return cls((start + 1) / (start + 1).sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
-
-    def expected(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected counts over runs of symbols, one run a row, by forward and backward recursion."""
-        seen = self.emits[runs]
-        forward, scale = np.empty_like(seen), np.empty(runs.shape)
-        for t in range(runs.shape[1]):
+    def estimate(cls, start: np.ndarray, moves: np.ndarray, emits: np.ndarray, shares: np.ndarray) -> Model:
+        """The likeliest model for expected counts; ``emits`` has the rows of ``likelier``, ``shares`` those of the frequent words."""
+        states = cls.states(emits)
+        usual = shares @ states[:-1] + (1 - shares.sum()) * states[-1]
+        return cls((start + 1) / (start + 1).sum(), (moves + 1) / (moves + 1).sum(axis=1, keepdims=True), states / usual)
+
+    @staticmethod
+    def states(emits: np.ndarray) -> np.ndarray:
+        """How likely each state is where a word stands, from its expected counts."""
+        rare = (emits[-1] + SMOOTHING) / (emits[-1] + SMOOTHING).sum()
+        return np.vstack([(emits[:-1] + PRIOR * rare) / (emits[:-1].sum(axis=1, keepdims=True) + PRIOR), rare])
+
+    def expected(self, symbols: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, float]:
+        """Over some runs: expected starts and moves, the places of all tokens, their states, and the log10-likelihood."""
+        at = begin[:, None] + np.arange(RUN)
+        real = at < end[:, None]
+        seen = self.likelier[np.maximum(symbols[np.minimum(at, len(symbols) - 1)], -1)]
+        seen[~real] = 1  # what follows a run's end tells nothing
+        forward, scale = np.empty_like(seen), np.empty(at.shape)
+        for t in range(RUN):
             forward[:, t] = seen[:, t] * (forward[:, t - 1] @ self.moves if t else self.start)
             scale[:, t] = forward[:, t].sum(axis=1)
             forward[:, t] /= scale[:, t, None]
-        backward, moves = np.ones_like(self.start) * np.ones((len(runs), 1)), np.zeros_like(self.moves)
-        state = np.empty_like(seen)
-        for t in range(runs.shape[1] - 1, -1, -1):
+        backward, moves, state = np.ones((len(at), len(self.start))), np.zeros_like(self.moves), np.empty_like(seen)
+        for t in range(RUN - 1, -1, -1):
             state[:, t] = forward[:, t] * backward
             ahead = seen[:, t] * backward / scale[:, t, None]
             if t:
-                moves += self.moves * (forward[:, t - 1].T @ ahead)
+                moves += self.moves * (forward[:, t - 1].T @ (ahead * real[:, t, None]))
             backward = ahead @ self.moves.T
-        flat = runs.ravel()
-        emits = np.stack([np.bincount(flat, state[:, :, s].ravel(), SYMBOLS + 1) for s in range(len(self.start))], axis=1)
-        return state[:, 0].sum(axis=0), moves, emits
-
-    def log10(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Exact log-likelihood of each text. Runs are carried as matrices side by side, then joined in order."""
-        size = np.diff(at)
-        n_runs = -(-size // RUN)
-        run_at = np.concatenate([[0], np.cumsum(n_runs)])
-        text = np.repeat(np.arange(len(size)), n_runs)
-        begin = at[text] + (np.arange(run_at[-1]) - run_at[text]) * RUN
-        length = np.minimum(begin + RUN, at[text + 1]) - begin
-        order = np.argsort(-length, kind="stable")
+        return state[:, 0].sum(axis=0), moves, at[real], state[real], float(np.log10(scale[real]).sum())
+
+    def log10(self, symbols: np.ndarray, at: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """How much likelier each text is than its words alone make it.
+
+        A symbol below zero stands for a row of ``rare``, counted from the first as -1. Runs
+        are carried as matrices side by side, then joined in order.
+        """
+        begin, end, run_at = runs_of(at)
+        order = np.argsort(begin - end, kind="stable")
+        size = (end - begin)[order]
         carry, scale = np.tile(np.eye(len(self.start)), (len(begin), 1, 1)), np.zeros(len(begin))
-        for t in range(RUN):
-            live = order[: np.searchsorted(-length[order], -t)]
-            if not len(live):
-                break
-            step = (carry[live] @ self.moves) * self.emits[symbols[begin[live] + t]][:, None, :]
+        is_first = np.zeros(len(begin), dtype=bool)
+        is_first[run_at[:-1]] = True
+        for t in range(int(size.max(initial=0))):
+            live = order[: np.searchsorted(-size, -t)]
+            found = symbols[begin[live] + t]
+            seen = self.likelier[np.maximum(found, -1)]
+            seen[found < 0] = rare[-1 - found[found < 0]]
+            moved = carry[live] @ self.moves
+            if t == 0:  # no move leads to a text's first word
+                moved[is_first[live]] = np.eye(len(self.start))
+            step = moved * seen[:, None, :]
             most = step.max(axis=(1, 2))
             carry[live], scale[live] = step / most[:, None, None], scale[live] + np.log10(most)
-        # The start stands before a first move, so it is the distribution that this move turns into the model's own.
-        now, total = np.tile(np.linalg.solve(self.moves.T, self.start), (len(size), 1)), np.zeros(len(size))
+        n_runs = np.diff(run_at)
+        now, total = np.tile(self.start, (len(n_runs), 1)), np.zeros(len(n_runs))
         for k in range(int(n_runs.max(initial=0))):
             live = np.flatnonzero(n_runs > k)
             step = (now[live, None, :] @ carry[run_at[live] + k])[:, 0]
@@ -125,8 +150,11 @@ class Model:
         return total
 
 
+# ---------------------------------------------------------------- texts as symbols
+
+
 def _count(texts: DataFrame) -> DataFrame:
-    """(word, count) over all texts."""
+    """(word, n) over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,104 +165,184 @@ def _count(texts: DataFrame) -> DataFrame:
     return saved(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
 
 
-def _runs(symbols: np.ndarray) -> np.ndarray:
-    """Neighbouring tokens as runs of equal length; what is left over is filled up from the front."""
-    return np.resize(symbols, (-(-len(symbols) // RUN), RUN)) if len(symbols) else np.empty((0, RUN), np.int64)
+def _coded(docs: DataFrame, vocabulary) -> DataFrame:
+    """``docs`` (id, text) as (row, id, symbols, rare): places in the vocabulary, or below zero those in the list ``rare``."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for block in W.blocks(batch.column(1), W.SPACED):
+                words, at = tokens(block)
+                symbols = vocabulary.value.look_up(words)
+                rare = np.flatnonzero(symbols < 0)
+                text = np.searchsorted(at, rare, side="right") - 1
+                order = np.lexsort((words[rare], text))
+                rare, text = rare[order], text[order]
+                is_new = np.append(True, (np.diff(text) > 0) | (words[rare[1:]] != words[rare[:-1]]))[: len(rare)]
+                list_at = np.searchsorted(text[is_new], np.arange(len(block) + 1)).astype(np.int32)
+                symbols[rare] = list_at[text] - np.cumsum(is_new)
+                columns = [
+                    pa.array(np.arange(row, row + len(block))),
+                    batch.column(0)[block.first : block.first + len(block)],
+                    pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer((4 * at).astype(np.int32)), pa.py_buffer(symbols)]),
+                    pa.ListArray.from_arrays(pa.array(list_at), pa.array(words[rare[is_new]].view(np.int64))),
+                ]
+                row += len(block)
+                yield pa.RecordBatch.from_arrays(columns, ["row", "id", "symbols", "rare"])
+
+    kind = docs.schema[0].dataType.simpleString()
+    return saved(docs.mapInArrow(code, f"row long, id {kind}, symbols binary, rare array<long>"), "symbols")
+
+
+def _symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All symbols of a batch, and where each text begins."""
+    at = np.frombuffer(column.buffers()[1], dtype=np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    return np.frombuffer(column.buffers()[2], dtype=np.int32, count=int(at[-1] - at[0]) // 4, offset=int(at[0])), (at - at[0]) // 4
 
 
-def train(texts: DataFrame, vocabulary) -> Model:
-    """The model of all texts, which have one column; ``vocabulary`` is a broadcast."""
-    context = texts.sparkSession.sparkContext
+def _in_batch(symbols: np.ndarray, at: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Symbols whose values below zero count through the lists of the whole batch."""
+    begins = np.repeat(lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py(), np.diff(at))
+    return np.where(symbols < 0, symbols - begins, symbols)
 
-    def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+
+# ---------------------------------------------------------------- training
+
+
+def _expected(coded: DataFrame, model, by_word: bool) -> DataFrame:
+    """(rare, key, n, s0, ...) summed over all texts.
+
+    Keys of rows that aren't ``rare``: the frequent words' places, then all other words, the starts,
+    the moves from each state and the likelihood. ``rare`` ones, if ``by_word``, are the other words.
+    """
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(rare: bool, keys: np.ndarray, n: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+            columns = [pa.array([rare] * len(keys)), pa.array(keys), pa.array(n.astype(np.int64)), *(pa.array(np.ascontiguousarray(x)) for x in sums.T)]
+            return pa.RecordBatch.from_arrays(columns, ["rare", "key", "n", *_SUMS])
+
+        size, total = len(model.value.likelier), None
         for batch in batches:
-            for block in W.blocks(batch.column(0), W.SPACED):
-                yield _runs(vocabulary.value.look_up(tokens(block)[0])[0])
+            symbols, at = _symbols(batch.column(0))
+            symbols, words = _in_batch(symbols, at, batch.column(1)), batch.column(1).flatten().to_numpy()
+            begin, end, _ = runs_of(at)
+            total = np.zeros((size + 2 + STATES, STATES)) if total is None else total
+            of_rare, n_rare = np.zeros((len(words), STATES)), np.zeros(len(words))
+            for k in range(0, len(begin), RUNS_AT_ONCE):
+                start, moves, places, states, likelihood = model.value.expected(symbols, begin[k : k + RUNS_AT_ONCE], end[k : k + RUNS_AT_ONCE])
+                found = symbols[places]
+                for s in range(STATES):
+                    total[:size, s] += np.bincount(np.where(found < 0, size - 1, found), states[:, s], size)
+                total[size] += start
+                total[size + 1 : -1] += moves
+                total[-1, 0] += likelihood
+                if by_word:
+                    is_rare = found < 0
+                    n_rare += np.bincount(-1 - found[is_rare], minlength=len(words))
+                    for s in range(STATES):
+                        of_rare[:, s] += np.bincount(-1 - found[is_rare], states[is_rare, s], len(words))
+            if by_word and len(words):
+                yield rows(True, words, n_rare, of_rare)
+        if total is not None:
+            used = np.flatnonzero(total.any(axis=1))
+            yield rows(False, used, np.zeros(len(used)), total[used])
+
+    parts = coded.select("symbols", "rare").mapInArrow(expect, "rare boolean, key long, n long, " + ", ".join(f"{c} double" for c in _SUMS))
+    return parts.groupBy("rare", "key").agg(*(F.sum(c).alias(c) for c in ["n", *_SUMS]))
+
+
+def _first_guess(coded: DataFrame, vocabulary: Vocabulary, total: int) -> Model:
+    """A model of some runs, chosen by a hash of their place so that their number stays bounded."""
+    bound = np.uint64(min(1.0, FIRST_RUNS * RUN / max(total, 1)) * (2**64 - 2**12))
 
     def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs in symbols(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([x.astype(np.int32).tobytes() for x in runs[::16]], pa.binary())], ["run"])
-
-    sample = texts.mapInArrow(some, "run binary").orderBy(F.xxhash64("run"), "run").limit(FIRST_RUNS).toArrow()["run"].to_pylist()
-    first = np.frombuffer(b"".join(sample), dtype=np.int32).reshape(-1, RUN)
+        for batch in batches:
+            symbols, at = _symbols(batch.column(1))
+            begin, end, run_at = runs_of(at)
+            row = np.repeat(batch.column(0).to_numpy().astype(np.uint64), np.diff(run_at))
+            chosen = np.flatnonzero(W.mix(W.mix(row) + (begin - np.repeat(at[:-1], np.diff(run_at))).astype(np.uint64)) <= bound)
+            yield pa.RecordBatch.from_arrays([pa.array([symbols[begin[i] : end[i]].tobytes() for i in chosen], pa.binary())], ["run"])
+
+    runs = [np.frombuffer(x, dtype=np.int32) for x in coded.select("row", "symbols").mapInArrow(some, "run binary").toArrow()["run"].to_pylist()]
+    size = len(vocabulary.words) + 1
     random = np.random.default_rng(0)
-    emits = np.bincount(first.ravel(), minlength=SYMBOLS + 1)[:, None] * random.uniform(0.5, 1.5, (SYMBOLS + 1, STATES))
-    model = Model.estimate(np.ones(STATES), np.eye(STATES) * 50 + 1, emits)
+    model = Model.estimate(np.ones(STATES), np.eye(STATES) * 50, random.uniform(0.5, 1.5, (size, STATES)) * 10, vocabulary.shares)
+    if not runs:
+        return Model.estimate(np.ones(STATES), np.zeros((STATES, STATES)), np.zeros((size, STATES)), vocabulary.shares)
+    symbols, at = np.concatenate(runs), np.concatenate([[0], np.cumsum([len(x) for x in runs])])
     for _ in range(FIRST_PASSES):
-        model = Model.estimate(*model.expected(first))
+        start, moves, places, states, _ = model.expected(symbols, at[:-1], at[1:])
+        found = np.where(symbols[places] < 0, size - 1, symbols[places])
+        emits = np.stack([np.bincount(found, states[:, s], size) for s in range(STATES)], axis=1)
+        model = Model.estimate(start, moves, emits, vocabulary.shares)
+    return model
+
 
+def train(coded: DataFrame, vocabulary: Vocabulary, total: int) -> tuple[Model, DataFrame]:
+    """The model of all ``coded`` texts, and (word, n, likelier) of each word that is not frequent."""
+    context, size = coded.sparkSession.sparkContext, len(vocabulary.words) + 1
+    model, before = _first_guess(coded, vocabulary, total), -np.inf
     for _ in range(PASSES):
-        shared = context.broadcast(model)
-
-        def expected(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            sums = None
-            for runs in symbols(batches):
-                new = shared.value.expected(runs)
-                sums = new if sums is None else tuple(a + b for a, b in zip(sums, new, strict=True))
-            if sums is not None:
-                rows = np.concatenate([sums[0][None], sums[1], sums[2]])
-                used = np.flatnonzero(rows.sum(axis=1))
-                yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(rows[used, s]) for s in range(STATES))], ["row", *(f"s{s}" for s in range(STATES))])
-
-        columns = [f"s{s}" for s in range(STATES)]
-        parts = texts.mapInArrow(expected, "row long, " + ", ".join(f"{c} double" for c in columns))
-        found = parts.groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
-        rows = np.zeros((1 + STATES + SYMBOLS + 1, STATES))
-        rows[found["row"].to_numpy()] = np.stack([found[c].to_numpy() for c in columns], axis=1)
-        model = Model.estimate(rows[0], rows[1 : 1 + STATES], rows[1 + STATES :])
-    return model
+        found = saved(_expected(coded, context.broadcast(model), by_word=True), "expected-counts")
+        own = found.where("not rare").toArrow()
+        sums = np.zeros((size + 2 + STATES, STATES))
+        sums[own["key"].to_numpy()] = np.stack([own[c].to_numpy() for c in _SUMS], axis=1)
+        model = Model.estimate(sums[size], sums[size + 1 : -1], sums[:size], vocabulary.shares)
+        gain, before = sums[-1, 0] / max(total, 1) - before, sums[-1, 0] / max(total, 1)
+        if gain < LEAST_GAIN:
+            break
+    # From here on each rare word has states of its own; unseen ones keep those of the average rare word.
+    states = Model.states(sums[:size])
+    of_word = [(F.col(c) + PRIOR * float(r)) / (F.col("n") + PRIOR) for c, r in zip(_SUMS, states[-1], strict=True)]
+    rare = found.where("rare")
+    held = rare.agg(*(F.coalesce(F.sum((F.col("n") + SMOOTHING) / vocabulary.norm * p), F.lit(0.0)) for p in of_word)).first()
+    usual = vocabulary.shares @ states[:-1] + np.array(held) + SMOOTHING / vocabulary.norm * states[-1]
+    likelier = F.array(*(p / float(u) for p, u in zip(of_word, usual, strict=True)))
+    return Model(model.start, model.moves, states / usual), rare.select(F.col("key").alias("word"), "n", likelier.alias("likelier"))
+
+
+# ---------------------------------------------------------------- scoring
 
 
 def score(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, n_tokens, n_known, train_tokens, base_score, score) of all ``docs``, learnt from the texts of ``training``."""
+    """(id, n_tokens, n_known, train_tokens, base_score, score) of all ``docs``, learnt from the texts of ``training``.
+
+    ``base_score`` is the log10 probability by the words' smoothed shares alone, ``score`` that of the model.
+    """
     context = docs.sparkSession.sparkContext
-    texts = training.select(text)
-    counts = _count(texts)
+    counts = _count(training.select(text))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    vocabulary = context.broadcast(Vocabulary(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), total, distinct))
-    model = context.broadcast(train(texts, vocabulary))
+    top = most_frequent(counts, FREQUENT).toArrow()
+    known = Vocabulary(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), total, distinct)
+    vocabulary = context.broadcast(known)
+    trained, rare = train(_coded(training.select(doc_id, text), vocabulary), known, total)
+    model = context.broadcast(trained)
+
+    coded = _coded(docs.select(doc_id, text), vocabulary)
+    asked = coded.select("row", F.posexplode("rare").alias("place", "word")).join(rare, "word", "left")
+    unseen = F.array(*(F.lit(float(x)) for x in trained.likelier[-1]))
+    value = F.struct("place", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("likelier", unseen).alias("likelier"))
+    values = asked.groupBy("row").agg(F.array_sort(F.collect_list(value)).alias("found"))
+    none = lambda kind: F.array().cast(f"array<{kind}>")
+    rows = coded.join(values, "row", "left").select(
+        "id", "symbols", F.coalesce("found.n", none("long")).alias("n"), F.coalesce(F.flatten("found.likelier"), none("double")).alias("likelier")
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for block in W.blocks(batch.column(1), W.SPACED):
-                words, at = tokens(block)
-                known = vocabulary.value
-                symbols, n = known.look_up(words)
-                doc = np.repeat(np.arange(len(block)), np.diff(at))
-                value = np.where(n >= 0, np.log10(np.maximum(n, 0) + SMOOTHING), 0)
-                other = symbols == SYMBOLS
-                by_doc = lambda x, doc=doc, size=len(block): np.bincount(doc, x, size)
-                rest = np.flatnonzero(n < 0)
-                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rest, at).astype(np.int32)), pa.array(words[rest].view(np.int64)))
-                columns = [
-                    pa.array(np.arange(row, row + len(block))),
-                    batch.column(0)[block.first : block.first + len(block)],
-                    pa.array(np.diff(at)),
-                    pa.array(by_doc(n >= 0).astype(np.int64)),
-                    pa.array(by_doc(value) - np.diff(at) * known.total_log),
-                    pa.array(model.value.log10(symbols, at) + by_doc(value * other) - by_doc(other) * known.other_log),
-                    lists,
-                ]
-                row += len(block)
-                yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", "n_known", "base_score", "score", "rest"])
+            symbols, at = _symbols(batch.column(1))
+            symbols, n_rare = _in_batch(symbols, at, batch.column(2)), batch.column(2).flatten().to_numpy()
+            counts = np.append(vocabulary.value.counts, 0)[np.maximum(symbols, -1)]
+            counts[symbols < 0] = n_rare[-1 - symbols[symbols < 0]]
+            sums = lambda x, at=at: np.add.reduceat(x, at[:-1]) if len(at) > 1 else x[:0]
+            base = sums(np.log10((counts + SMOOTHING) / vocabulary.value.norm))
+            more = model.value.log10(symbols, at, batch.column(3).flatten().to_numpy().reshape(-1, STATES))
+            columns = [batch.column(0), *map(pa.array, (np.diff(at), sums((counts > 0).astype(np.int64)), base, base + more))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_known", "base_score", "score"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    schema = f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double, rest array<long>"
-    scored = saved(docs.select(doc_id, text).mapInArrow(run, schema), "scored")
-    # Words beyond the broadcast add their logarithm to both scores, whatever their state.
-    rest = scored.select("row", F.explode("rest").alias("word")).join(counts, "word", "left")
-    added = rest.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("more"), F.count("n").alias("n_more"))
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.join(added, "row", "left").select(
-        "id",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("n_more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
-    )
+    scored = rows.mapInArrow(run, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:

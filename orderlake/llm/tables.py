@@ -35,6 +35,19 @@ def with_fields(df: DataFrame, *fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([*df.schema.fields, *(T.StructField(name, kind) for name, kind in fields)])
 
 
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The rows of ``counts`` with the greatest ``n``, never more than ``limit``.
+
+    They are those above a bound, which comes from a count of the rows of each magnitude. So
+    nothing is sorted, and all or none of the rows with about the same ``n`` are among them.
+    """
+    size = F.floor(F.log2("n") * 16)
+    sizes = counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect()
+    held = np.cumsum([row["count"] for row in sizes], dtype=np.int64)
+    fits = int(np.searchsorted(held, limit, side="right"))
+    return counts.where(size >= sizes[fits - 1]["size"] if fits else F.lit(False))
+
+
 #: Longs in a filter, 8 MB.
 FILTER_SIZE = 1 << 20
 

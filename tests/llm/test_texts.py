@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 import re
@@ -107,27 +108,83 @@ def test_classifier_on_held_out_documents(spark, data_dir):
     assert n > 50 and right > 0.93
 
 
+def _all_paths(model, seen: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+    """Likelihood, starts, moves and states of one run, from every sequence of states that it can have."""
+    n = len(model.start)
+    total, starts, moves, states = 0.0, np.zeros(n), np.zeros((n, n)), np.zeros((len(seen), n))
+    for path in itertools.product(range(n), repeat=len(seen)):
+        p = model.start[path[0]] * math.prod(seen[t, s] for t, s in enumerate(path)) * math.prod(model.moves[a, b] for a, b in itertools.pairwise(path))
+        total += p
+        starts[path[0]] += p
+        for a, b in itertools.pairwise(path):
+            moves[a, b] += p
+        for t, s in enumerate(path):
+            states[t, s] += p
+    return total, starts / total, moves / total, states / total
+
+
+def _random_model(rng, words: int) -> language_model.Model:
+    shares = rng.random(words)
+    return language_model.Model.estimate(rng.random(4) * 9, rng.random((4, 4)) * 99, rng.random((words + 1, 4)) * 9, shares / shares.sum() * 0.9)
+
+
+def test_expected_counts_equal_those_over_all_paths():
+    rng = np.random.default_rng(2)
+    model, symbols, at = _random_model(rng, 7), rng.integers(-1, 7, 13), np.array([0, 1, 6, 8, 13])
+    begin, end, _ = language_model.runs_of(at)
+    starts, moves, places, states, likelihood = model.expected(symbols, begin, end)
+    direct = [_all_paths(model, model.likelier[symbols[i:j]]) for i, j in zip(at[:-1], at[1:], strict=True)]
+    assert np.allclose(starts, sum(x[1] for x in direct)) and np.allclose(moves, sum(x[2] for x in direct))
+    assert [*places] == [*range(13)] and np.allclose(states, np.concatenate([x[3] for x in direct]))
+    assert math.isclose(likelihood, sum(math.log10(x[0]) for x in direct))
+
+
 def test_forward_recursion_is_exact():
     rng = np.random.default_rng(2)
-    model = language_model.Model.estimate(rng.random(4), rng.random((4, 4)) * 99, rng.random((language_model.SYMBOLS + 1, 4)))
-    symbols, at = rng.integers(0, language_model.SYMBOLS, 300), np.array([0, 1, 65, 129, 300])
+    model, rare = _random_model(rng, 50), rng.random((9, 4)) + 0.1
+    symbols, at = rng.integers(-9, 50, 300), np.array([0, 1, 65, 129, 300])
+    seen = np.array([model.likelier[x] if x >= 0 else rare[-1 - x] for x in symbols])
 
     def direct(seen) -> float:
-        state, total = model.start * model.emits[seen[0]], 0.0
+        state, total = model.start * seen[0], 0.0
         for x in seen[1:]:
             total += math.log10(state.sum())
-            state = (state / state.sum()) @ model.moves * model.emits[x]
+            state = (state / state.sum()) @ model.moves * x
         return total + math.log10(state.sum())
 
-    assert np.allclose(model.log10(symbols, at), [direct(symbols[i:j]) for i, j in zip(at[:-1], at[1:], strict=True)])
+    assert np.allclose(model.log10(symbols, at, rare), [direct(seen[i:j]) for i, j in zip(at[:-1], at[1:], strict=True)])
 
 
-def test_word_counts_behind_the_score(docs, monkeypatch):
-    monkeypatch.setattr(language_model, "FREQUENT", 5)  # most words then take the joined way
+@pytest.mark.parametrize("frequent", [5, 1 << 18])
+def test_word_counts_behind_the_score(docs, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)  # with 5, most words take the joined way
     words = {i: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate({i: i + 32 for i in range(65, 91)})), None] for i, t in enumerate(TEXTS)}
     counts = Counter(w for i in words if i % 2 for w in words[i])
     total = sum(counts.values())
     for r in language_model.score(docs, docs.where("doc_id % 2 = 1")).collect():
         expected = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words[r.id])
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words[r.id]), sum(w in counts for w in words[r.id]), total)
-        assert math.isclose(r.base_score, expected, rel_tol=1e-9) and r.score < 0
+        assert math.isclose(r.base_score, expected, rel_tol=1e-9, abs_tol=1e-12) and r.score < 0
+
+
+def test_states_of_all_words_add_up(spark, monkeypatch):
+    """A state gives every word that it can give, unseen ones included, with probabilities that sum to 1."""
+    monkeypatch.setattr(language_model, "FREQUENT", 3)
+    texts = spark.createDataFrame([(i, " ".join(f"w{(i * k) % 11}" for k in range(9))) for i in range(20)], SCHEMA)
+    counts = language_model._count(texts.select("text"))
+    total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
+    top = language_model.most_frequent(counts, 3).toArrow()
+    known = language_model.Vocabulary(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), total, distinct)
+    model, rare = language_model.train(language_model._coded(texts, spark.sparkContext.broadcast(known)), known, total)
+    rows = rare.collect()
+    assert len(rows) + len(known.words) == distinct and {r.word: r.n for r in rows}.items() <= {r.word: r.n for r in counts.collect()}.items()
+    given = known.shares @ model.likelier[:-1] + 0.1 / known.norm * model.likelier[-1]
+    assert np.allclose(given + sum((r.n + 0.1) / known.norm * np.array(r.likelier) for r in rows), 1)
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""], ["same"] * 9, ["same " * 500]])
+def test_uniform_and_missing_training_texts(spark, docs, texts):
+    training = spark.createDataFrame([*enumerate(texts)], SCHEMA).coalesce(1)
+    found = language_model.score(docs, training).collect()
+    assert len(found) == len(TEXTS) and all(math.isfinite(r.score) and r.score <= 1e-9 for r in found)
+    assert language_model.score(training, docs).count() == len(texts)
