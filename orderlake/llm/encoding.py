@@ -2,7 +2,8 @@
 
 The tokenizer files in use never join a space with the characters before it. So a
 text is cut before its spaces, and its ids are those of the pieces, end to end. The ids
-of pieces are kept in the worker under a hash, so that a repeated one costs a look-up.
+of pieces are kept in the worker under a hash, in a few flat arrays of bounded size, so that a
+repeated one costs a look-up.
 A text that holds one of the tokenizer's added tokens, such as ``<|endoftext|>``, is one
 piece and goes through the tokenizer as a whole, which gives such a token its own id.
 """
@@ -13,7 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,9 @@ from orderlake.llm import words as W
 
 #: Distinct pieces, and words of the tokenizer's own, that a worker keeps. Half of them stay when there are more.
 MAX_PIECES = 700_000
-MAX_WORDS = 150_000
+MAX_WORDS = 100_000
+#: Text that is encoded at once.
+BLOCK_BYTES = 1_000_000
 
 #: Bytes that surely belong to no white space: of ASCII, and first bytes of characters.
 _SOLID = W.SPACED & (np.arange(256) < 128)
@@ -76,7 +79,8 @@ class Encoder:
         self.space = self._words(" a", plain=False)[0][:-1]
         self.case = str.lower if self._words("A", plain=False) == ["a"] else str
         self.words = _Ids(tokenizer.model)
-        self.places: dict[int, int] = {}
+        # Hashes of the known pieces in ascending order, and the place of each one's ids.
+        self.keys, self.places = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int32)
         self.ids, self.at = np.empty(1 << 16, dtype=np.int32), np.zeros(1, dtype=np.int64)
 
     def _words(self, piece: str, plain: bool = True) -> list[str]:
@@ -88,10 +92,10 @@ class Encoder:
 
     def _make_room(self) -> None:
         """Keep half of what was learnt; frequent pieces are among the first."""
-        if len(self.places) > MAX_PIECES:
-            kept = MAX_PIECES // 2
-            self.places = dict(islice(self.places.items(), kept))
-            self.at = self.at[: kept + 1]
+        if len(self.keys) > MAX_PIECES:
+            kept = self.places < MAX_PIECES // 2
+            self.keys, self.places = self.keys[kept], self.places[kept]
+            self.at = self.at[: MAX_PIECES // 2 + 1]
         if len(self.words) > MAX_WORDS:
             self.words = _Ids(self.words.model, islice(self.words.items(), MAX_WORDS // 2))
 
@@ -107,7 +111,8 @@ class Encoder:
         found[np.searchsorted(text_at, places, side="right") - 1] = True
         return found
 
-    def _learn(self, keys: list[int], pieces: list[str], whole: list[bool]) -> None:
+    def _learn(self, keys: np.ndarray, pieces: list[str], whole: list[bool]) -> None:
+        """Keep the ids of new pieces; ``keys`` ascend."""
         found, ends, ids_of = [], [], self.words
         for piece, is_whole in zip(pieces, whole, strict=True):
             if is_whole:
@@ -116,7 +121,9 @@ class Encoder:
                 for word in self._words(piece):
                     found += ids_of[word]
             ends.append(len(found))
-        self.places.update(zip(keys, count(len(self.at) - 1), strict=False))
+        at = np.searchsorted(self.keys, keys)
+        self.places = np.insert(self.places, at, len(self.at) - 1 + np.arange(len(keys)))
+        self.keys = np.insert(self.keys, at, keys)
         end = int(self.at[-1]) + len(found)
         if end > len(self.ids):
             self.ids = np.concatenate([self.ids, np.empty(max(len(self.ids), end), dtype=np.int32)])
@@ -133,12 +140,15 @@ class Encoder:
         begins, whole = begins[kept], whole[kept]
         ends = np.append(begins[1:], len(data))[: len(begins)]
         keys, first, which = np.unique(W.hash_runs(data, begins, ends, W.EXACT_CODES), return_index=True, return_inverse=True)
-        keys = keys.tolist()
         self._make_room()
-        if new := [i for i, key in enumerate(keys) if key not in self.places]:
-            at = first[new].tolist()
-            self._learn([keys[i] for i in new], [raw[begins[i] : ends[i]].decode() for i in at], whole[at].tolist())
-        place = np.fromiter(map(self.places.__getitem__, keys), dtype=np.int64, count=len(keys))[which]
+        at = np.searchsorted(self.keys, keys)
+        known = at < len(self.keys)
+        known[known] = self.keys[at[known]] == keys[known]
+        new = np.flatnonzero(~known)
+        if len(new):
+            learnt = first[new].tolist()
+            self._learn(keys[new], [raw[begins[i] : ends[i]].decode() for i in learnt], whole[learnt].tolist())
+        place = self.places[np.searchsorted(self.keys, keys)][which]
         size = self.at[place + 1] - self.at[place]
         total = np.concatenate([[0], np.cumsum(size)])
         flat = self.ids[np.arange(total[-1]) + np.repeat(self.at[place] - total[:-1], size)]
@@ -156,7 +166,7 @@ def encoded(texts: pa.Array, path: str, end_id: int) -> Iterator[tuple[int, np.n
     """(index of the first text, ids, offsets) for some neighbouring texts at a time."""
     if len(texts):
         data, at = W.text_buffer(texts)
-        for first, last in W.parts(at, W.BLOCK_BYTES):
+        for first, last in W.parts(at, BLOCK_BYTES):
             yield first, *encoder(path).encode(data[at[first] : at[last]], at[first : last + 1] - at[first], end_id)
 
 

@@ -9,10 +9,9 @@ The distance ``1 - |x & y| / |x | y|`` is a metric, and documents link within
    linked document can stand, so the document is copied to just those regions. (Documents
    as pivots of this level would not part the corpus: nearly all distances are 1.)
 2. In each region one document is the pivot. Each document is compared with the pivot of
-   most of its regions first, then with the other pivots that this did not connect it to.
-   By the triangle inequality, documents whose distances to a pivot differ by more
-   than the bound cannot link. Only regions that still hold several groups go on; the
-   larger ones get more pivots and are looked through again.
+   most of its regions. By the triangle inequality, documents whose distances to a pivot
+   differ by more than the bound cannot link. Only regions that still hold several groups
+   go on, pivots included; the larger ones get more pivots and are looked through again.
 3. What is left is compared directly, in blocks of a bounded size: a large region is
    spread over many tasks, and just the pairs that can link leave them.
 
@@ -36,7 +35,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import words as W
 from orderlake.llm.components import components
-from orderlake.llm.tables import key_filter, may_hold, read, saved
+from orderlake.llm.tables import key_filter, may_hold, most_frequent, read, saved
 
 SHINGLE = 5
 PERCENT = 80
@@ -60,9 +59,10 @@ def _frequent_shingles(docs: DataFrame, text: str, size: int) -> np.ndarray:
                 often = n > 3
                 yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(n[often])], ["key", "n"])
 
-    found = docs.select(text).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    top = found.orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()
-    return top["key"].to_numpy().view(np.uint64)[::-1]
+    found = saved(docs.select(text).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "shingle-counts")
+    top = most_frequent(found, FREQUENT).toArrow()
+    keys, n = top["key"].to_numpy(), top["n"].to_numpy()
+    return keys[np.lexsort((keys, n))].view(np.uint64)
 
 
 def _in_order(shingles: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
@@ -266,12 +266,10 @@ def _groups(docs: DataFrame, known: DataFrame, doc_id: str, text: str, size: int
     stars = shared.groupBy(F.col("node").alias("a")).agg(F.max_by("pivot", F.struct("regions", "pivot")).alias("b"))
     measured = saved(linked(stars), "distances")
     is_linked = f"100 * shared >= {percent} * total"
-    # Then against the pivots of its other regions, unless links connect the two by now.
-    others = shared.select(F.col("node").alias("a"), F.col("pivot").alias("b")).join(stars, ["a", "b"], "left_anti")
-    measured = measured.union(saved(linked(_apart(others, measured.where(is_linked).select("a", "b"))), "distances"))
     links = measured.where(is_linked).select("a", "b")
     far = measured.select(F.col("a").alias("node"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("total")).alias("far"))
-    rows = rows.where("node != pivot").join(far, ["node", "pivot"], "left").select("key", "node", "far")
+    # A pivot stays in its region, at no distance, as it may link with documents that were compared with other pivots.
+    rows = rows.join(far, ["node", "pivot"], "left").select("key", "node", F.when(F.col("node") == F.col("pivot"), 0.0).otherwise(F.col("far")).alias("far"))
     rows = _open_rows(rows, links)
     large = rows.where(f"members > {SMALL_REGION}")
     pivots = saved(_pivots(large), "pivots")

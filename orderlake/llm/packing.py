@@ -126,7 +126,8 @@ def pack(
         for batch in batches:
             for first, ids, at in encoded(batch.column(1), tokenizer, end_id):
                 for k, doc in enumerate(batch.column(0)[first : first + len(at) - 1].to_pylist()):
-                    packer.add(doc, 0, ids[at[k] : at[k + 1]], int(at[k + 1] - at[k]))
+                    # A copy, as an open sequence would else keep all of these ids in memory.
+                    packer.add(doc, 0, ids[at[k] : at[k + 1]].copy(), int(at[k + 1] - at[k]))
                 yield packer.batch(part, batch.schema.types[0])
         packer.finish()
         if packer.closed:

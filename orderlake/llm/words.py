@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +25,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=8)
-def _powers(n: int, base: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(n: int, base: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64; sizes are rounded up so that few tables are kept."""
-    return _powers(1 << max(10, int(n - 1).bit_length()), base)[:n]
+    """base**0 .. base**(n-1) modulo 2**64, cut from the one table that is kept for each base."""
+    if len(_POWERS.get(base, ())) < n:
+        table = np.full(1 << max(10, int(n - 1).bit_length()), base, dtype=np.uint64)
+        table[0] = 1
+        _POWERS[base] = np.cumprod(table, dtype=np.uint64)
+    return _POWERS[base][:n]
 
 
 def inverse(base: int) -> int:
