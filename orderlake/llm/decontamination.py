@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.llm import words as W
-from orderlake.llm.tables import read, saved, with_fields
+from orderlake.llm.tables import read, saved, spare_name, with_fields
 
 WINDOW = 13
 #: Characters of item text whose windows one broadcast may hold, about 40 bytes a character.
@@ -142,7 +142,11 @@ def find_items(
     size: int = WINDOW,
     max_item_chars: int = MAX_ITEM_CHARS,
 ) -> DataFrame:
-    """All of ``docs`` with a column ``found``: word count, hit runs and the ids of the items behind them."""
+    """All of ``docs`` with a column ``found``: word count, hit runs and the ids of the items behind them.
+
+    It replaces a column of that name.
+    """
+    docs = docs.drop(found)
     items = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")), F.col(item_text)).where(
         F.col(item_text).isNotNull()
     )
@@ -185,7 +189,8 @@ def _without(text: str, cuts: Iterable[int]) -> str:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The documents of which less than a twentieth comes from items, unchanged."""
-    return find_items(docs, items, found="_found", **options).where(~is_contaminated("_found")).drop("_found")
+    found = spare_name(docs, "found")
+    return find_items(docs, items, found=found, **options).where(~is_contaminated(found)).drop(found)
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import words as W
 from orderlake.llm.components import components
-from orderlake.llm.tables import key_filter, may_hold, most_frequent, read, saved
+from orderlake.llm.tables import key_filter, may_hold, most_frequent, read, saved, spare_name
 
 SHINGLE = 5
 PERCENT = 80
@@ -306,14 +306,14 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     grouped = group_near_duplicates(docs, doc_id, text, **options).where("n_shingles > 0")
     rows = saved(grouped.groupBy("component_id", "id", "row").agg(F.count("*").alias("copies")), "groups")
     first = rows.groupBy("component_id").agg(F.min(F.struct("id", "row")).alias("first"))
-    marked = rows.join(first, rows["component_id"].eqNullSafe(first["component_id"])).select(
-        F.col("id").alias("_id"), F.col("row").alias("_row"), (F.struct("id", "row") == F.col("first")).alias("_stays"), "copies"
-    )
-    marked = marked.where("copies > 1 or not _stays").drop("copies")
-    keyed = docs.withColumn("_key", F.xxhash64(text))
-    joined = keyed.join(marked, keyed[doc_id].eqNullSafe(marked["_id"]) & (keyed["_key"] == marked["_row"]), "left")
-    repeated = joined.where("_stays").dropDuplicates(["_id", "_row"])
-    return joined.where("_stays is null").union(repeated).select(*docs.columns)
+    key, of_id, of_row, stays = (spare_name(docs, name) for name in ("key", "of_id", "of_row", "stays"))
+    is_first = F.struct("id", "row") == F.col("first")
+    marked = rows.join(first, rows["component_id"].eqNullSafe(first["component_id"])).where((F.col("copies") > 1) | ~is_first)
+    marked = marked.select(F.col("id").alias(of_id), F.col("row").alias(of_row), is_first.alias(stays))
+    keyed = docs.withColumn(key, F.xxhash64(text))
+    joined = keyed.join(marked, keyed[doc_id].eqNullSafe(marked[of_id]) & (keyed[key] == marked[of_row]), "left")
+    repeated = joined.where(F.col(stays)).dropDuplicates([of_id, of_row])
+    return joined.where(F.col(stays).isNull()).union(repeated).select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ them unless all bands go to other shingles of the window, which are at most as m
 piece is missed once in 2**BANDS times, and a text of several pieces hardly ever.
 A notice shorter than a block is looked up in windows of one shingle, which never miss.
 
-A retrieved template counts if the document holds 80 % of its distinct shingles. Texts split
+A retrieved template counts if the document holds 80 % of its distinct shingles. The GNU
+licences differ by a word or two, so of these only the ones that the document holds most of count. Texts split
 into letters, digits and non-ASCII characters, without regard to case. Null, empty and
 shorter texts have no licences. Each row is handled by itself, by built-in expressions.
 """
@@ -25,6 +26,14 @@ SHINGLE = 5
 BLOCK = 16
 BANDS = 8
 MIN_CONTAINED = 0.8
+#: Short and long name, version and date of the GNU licences.
+GNU_LICENSES = (
+    ("GPL", "General", "2.0", "June 1991"),
+    ("GPL", "General", "3.0", "29 June 2007"),
+    ("LGPL", "Lesser General", "2.1", "February 1999"),
+    ("LGPL", "Lesser General", "3.0", "29 June 2007"),
+    ("AGPL", "Affero General", "3.0", "19 November 2007"),
+)
 #: Usual notices and the wording that marks a licence's full text.
 TEMPLATES = {
     "MIT": (
@@ -34,13 +43,28 @@ TEMPLATES = {
         "merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
+    **{
+        f"{short}-{version}": (
+            f"This work is licensed under the GNU {name} Public License, version {version.removesuffix('.0')}.",
+            f"GNU {name} Public License Version {version.removesuffix('.0')}, {date}",
+            f"you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the Free Software "
+            f"Foundation, either version {version.removesuffix('.0')} of the License, or (at your option) any later version",
+        )
+        for short, name, version, date in GNU_LICENSES
+    },
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License.",),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",),
     "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
+    "EPL-2.0": ("made available under the terms of the Eclipse Public License 2.0", "made available under the terms of the Eclipse Public License v2.0"),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    "Zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages "
+        "arising from the use of this software.",
+    ),
+    "CC0-1.0": ("has waived all copyright and related or neighboring rights to this work",),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
 
@@ -84,7 +108,10 @@ def _templates(spark: SparkSession, templates: Mapping[str, Iterable[str]]) -> C
 
 
 def scan(docs: DataFrame, templates: Mapping[str, Iterable[str]] = TEMPLATES, text: str = "text", licenses: str = "licenses") -> DataFrame:
-    """All of ``docs`` with the licences that each names or holds, and how much of the template is there."""
+    """All of ``docs`` with the licences that each names or holds, and how much of the template is there.
+
+    ``licenses`` replaces a column of that name.
+    """
     known = _templates(docs.sparkSession, templates)
     short = lambda t: F.size(t["shingles"]) < BLOCK
     notices = F.flatten(F.transform(F.filter(known, short), lambda t: t["keys"]))
@@ -94,7 +121,9 @@ def scan(docs: DataFrame, templates: Mapping[str, Iterable[str]] = TEMPLATES, te
     def verified(found: Column, hits: Column) -> Column:
         near = F.filter(known, lambda t: F.arrays_overlap(t["keys"], hits))
         measured = F.transform(near, lambda t: F.struct(t["license"].alias("license"), contained(t, found).alias("contained")))
-        return F.filter(measured, lambda x: x["contained"] >= MIN_CONTAINED)
+        is_gnu = lambda x: F.contains(x["license"], F.lit("GPL-"))
+        most = lambda xs: F.array_max(F.transform(F.filter(xs, is_gnu), lambda x: x["contained"]))
+        return let(measured, lambda xs: F.filter(xs, lambda x: (x["contained"] >= MIN_CONTAINED) & (~is_gnu(x) | (x["contained"] == most(xs)))))
 
     def retrieved(found: Column) -> Column:
         windows = F.flatten(F.transform(_pieces(found, 2 * BLOCK), _least))

@@ -12,7 +12,7 @@ A line's words are its runs of letters, digits and non-ASCII characters, without
 regard to the case of A-Z. Order is by document id, then by a hash of the text,
 then by place in the text; a null id comes first. A line goes if an earlier line
 equals it or, from ``near_words`` words on, differs by one inserted, deleted or
-replaced word. Lines with fewer than ``min_words`` words always stay. Null and empty
+replaced word. Lines with fewer than ``min_words`` words, by default those without any, always stay. Null and empty
 texts stay as they are. Rows that are equal in id and text are one document.
 """
 
@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import words as W
-from orderlake.llm.tables import key_filter, may_hold, read, saved
+from orderlake.llm.tables import key_filter, may_hold, read, saved, spare_name
 
-MIN_WORDS = 3
+MIN_WORDS = 1
 NEAR_WORDS = 8
 _STEP = 0xD1342543DE82EF95
 
@@ -146,16 +146,21 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", removed: str = "removed_lines", **options) -> DataFrame:
-    """All of ``docs`` without the repeated lines, whose numbers are in a new column ``removed`` (null if none)."""
+    """All of ``docs`` without the repeated lines, whose numbers are in a column ``removed`` (null if none).
+
+    It replaces a column of that name.
+    """
+    docs = docs.drop(removed)
+    key, of_id, of_row = (spare_name(docs, name) for name in ("key", "of_id", "of_row"))
 
     @F.pandas_udf("string")
     def keep(texts: pd.Series, lines: pd.Series) -> pd.Series:
         return pd.Series([t if n is None else _without(t, set(n)) for t, n in zip(texts, lines, strict=True)], dtype=object)
 
     found = repeated_lines(docs, doc_id, text, **options)
-    found = found.groupBy(F.col("at.id").alias("_id"), F.col("at.row").alias("_row")).agg(F.sort_array(F.collect_list("at.line")).alias(removed))
-    keyed = docs.withColumn("_key", F.xxhash64(text))
-    joined = keyed.join(found, keyed[doc_id].eqNullSafe(found["_id"]) & (keyed["_key"] == found["_row"]), "left")
+    found = found.groupBy(F.col("at.id").alias(of_id), F.col("at.row").alias(of_row)).agg(F.sort_array(F.collect_list("at.line")).alias(removed))
+    keyed = docs.withColumn(key, F.xxhash64(text))
+    joined = keyed.join(found, keyed[doc_id].eqNullSafe(found[of_id]) & (keyed[key] == found[of_row]), "left")
     return joined.withColumn(text, keep(text, removed)).select(*docs.columns, removed)
 
 

@@ -119,7 +119,7 @@ def _found(text: Column, kind: Kind) -> Column:
 
 
 def find(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
-    """All of ``docs`` with (kind, start, end, score) of what was found, by kind and then by place."""
+    """All of ``docs`` with (kind, start, end, score) of what was found, by kind and then by place; ``spans`` replaces a column of that name."""
     whole = F.coalesce(F.col(text), F.lit(""))
     found = F.concat(*(_found(whole, kind) for kind in (*BASE_KINDS, *MORE_KINDS)))
     return docs.withColumn(spans, F.filter(found, lambda x: x["score"] >= THRESHOLD))

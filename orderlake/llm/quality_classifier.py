@@ -93,7 +93,8 @@ def fit(labelled: DataFrame, text: str, label: str, dimensions: int = DIMENSIONS
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", name: str = "score") -> DataFrame:
-    """All of ``docs`` with a quality score from 0 to 1."""
+    """All of ``docs`` with a quality score from 0 to 1, which replaces a column of that name."""
+    docs = docs.drop(name)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 """Line-first cleaning of web text, and rejection of documents that lose too much by it.
 
 Each line is tested by itself: too many marks, navigation menus, shouting, one word
-over and over, and boilerplate phrases. Lines that fail go. A document is rejected if
+over and over, and page furniture, for which several signs must come together. Lines that fail go. A document is rejected if
 less than half of its characters stay, or if it is too short or repeats itself.
 
 Everything is a built-in expression of one row, so there is no shuffle. A null, empty
@@ -10,10 +10,12 @@ or blank text has no words and is rejected; lines without words stay in a text.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.tables import let, read
+from orderlake.llm.tables import let, read, spare_name
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
@@ -22,11 +24,12 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Characters that part the entries of a menu.
 MENU = "|\u2022\u00bb\u203a"
-#: Phrases of page furniture that no prose line of under 30 words needs.
-BOILERPLATE = (
-    "all rights reserved", "accept cookies", "click here", "cookie policy", "enable javascript",
-    "privacy policy", "share on", "sign in", "sign up", "skip to content", "subscribe to", "terms of service", "terms of use",
-)
+#: Phrases of page furniture: those that prose hardly has count twice.
+FURNITURE = ("all rights reserved", "accept cookies", "cookie policy", "enable javascript", "privacy policy", "skip to content", "terms of service", "terms of use")
+INVITATIONS = ("click here", "log in", "share on", "sign in", "sign up", "subscribe to")
+#: Such a line has a phrase and so many signs in all.
+MIN_SIGNS = 3
+SHORT_LINE = 6
 
 
 def words_of(text: Column) -> Column:
@@ -69,6 +72,16 @@ def n_repeated_words(words: Column, size: int = 3) -> Column:
     return let(windows, in_repeats)
 
 
+def _is_furniture(line: Column, n_words: Column) -> Column:
+    """Phrases as whole words, one that begins or closes the line, no end of a sentence, and few words are signs."""
+    lower = F.lower(line)
+    count = lambda phrases: F.regexp_count(lower, F.lit(rf"\b(?:{'|'.join(phrases)})\b"))
+    edge = rf"^\W*(?:{'|'.join(FURNITURE + INVITATIONS)})\b|\b(?:{'|'.join(FURNITURE)})\W*$"
+    others = (lower.rlike(edge), ~lower.rlike(r"[.!?]\W*$"), n_words <= SHORT_LINE)
+    signs = reduce(Column.__add__, (x.cast("int") for x in others), 2 * count(FURNITURE) + count(INVITATIONS))
+    return lower.rlike("|".join(FURNITURE + INVITATIONS)) & (count(FURNITURE + INVITATIONS) > 0) & (signs >= MIN_SIGNS)
+
+
 def line_fails(line: Column) -> Column:
     """Whether a line is page furniture or noise."""
 
@@ -79,9 +92,9 @@ def line_fails(line: Column) -> Column:
         first_word = F.substring_index(F.trim(line), " ", 1)
         monotone = F.length(F.replace(x["words"], first_word, F.lit(""))) * 4 < size
         capitals = F.regexp_count(x["words"], F.lit(r"\p{Lu}"))
-        furniture = (n < 30) & F.lower(line).rlike("|".join(BOILERPLATE))
+        furniture = (n < 30) & _is_furniture(line, n)
         menu = (separators >= 3) & (separators * 4 >= n)
-        return (size > 0) & ((marks * 12 > size) | menu | (n >= 8) & monotone | (n >= 3) & (capitals * 2 > size) | furniture)
+        return (size > 0) & ((marks >= 3) & (marks * 12 > size) | menu | (n >= 8) & monotone | (n >= 3) & (capitals * 2 > size) | furniture)
 
     def measure(words: Column) -> Column:
         size = F.length(words)
@@ -91,7 +104,7 @@ def line_fails(line: Column) -> Column:
 
 
 def assess(docs: DataFrame, text: str = "text", clean: str = "clean_text", quality: str = "quality") -> DataFrame:
-    """All of ``docs`` with the cleaned text and the measures and verdict in ``quality``."""
+    """All of ``docs`` with the cleaned text and the measures and verdict in ``quality``; both replace columns of those names."""
     whole = F.coalesce(F.col(text), F.lit(""))
     chars = F.length(_without(whole, SPACE))
     lines = F.filter(F.split(whole, "\n"), lambda x: F.length(_without(x, SPACE)) > 0)
@@ -123,8 +136,9 @@ def assess(docs: DataFrame, text: str = "text", clean: str = "clean_text", quali
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass, with cleaned texts."""
-    found = assess(docs, text, "_clean", "_quality").where("_quality.kept")
-    return found.withColumn(text, F.col("_clean")).drop("_clean", "_quality")
+    clean, quality = spare_name(docs, "clean"), spare_name(docs, "quality")
+    found = assess(docs, text, clean, quality).where(F.col(quality)["kept"])
+    return found.withColumn(text, F.col(clean)).drop(clean, quality)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,6 +27,13 @@ def saved(df: DataFrame, label: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column."""
+    while name.lower() in {column.lower() for column in df.columns}:
+        name = f"_{name}"
+    return name
+
+
 def with_fields(df: DataFrame, *fields: tuple[str, T.DataType]) -> T.StructType:
     """The schema of ``df`` followed by new columns, which must not exist in it yet."""
     taken = {name.lower() for name in df.columns} & {name.lower() for name, _ in fields}

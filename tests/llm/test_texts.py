@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlake.llm import language_model, license_scan, packing, personal_data, quality_classifier, quality_rules, token_files
+from orderlake.llm import decontamination, jaccard_join, language_model, license_scan, line_dedup, packing, personal_data, quality_classifier, quality_rules, token_files
 from orderlake.llm.encoding import tokenizer_file
 
 TEXTS = [
@@ -69,6 +69,48 @@ def test_repeated_words_and_verdicts(spark):
     assert found[1].clean_text == prose
 
 
+def test_prose_stays_and_page_furniture_goes(spark):
+    prose = [
+        "She saw a sign in the window and walked on.", "They lost their share on the market that year.", "He had to sign up for the army at once.",
+        "Stop!", "It cost $5.", "The firm changed its privacy policy after the court had ruled against it.", "He had to sign up.", "# A heading",
+    ]
+    furniture = [
+        "Sign in", "Share on Facebook", "All rights reserved.", "(c) 2020 Some Firm. All rights reserved.", "Click here to subscribe to our newsletter.",
+        "Privacy Policy - Terms of Use", "Skip to content", "Home | News | Sport | Contact", "WIN BIG MONEY NOW", "$$$ ### $$$",
+    ]
+    rows = spark.createDataFrame([(i, line) for i, line in enumerate(prose + furniture)], SCHEMA)
+    failed = {r.text for r in rows.where(quality_rules.line_fails(F.col("text"))).collect()}
+    assert failed == set(furniture)
+
+
+def test_columns_with_the_names_of_results(spark):
+    """Working columns never touch those of the caller; results replace columns of their name."""
+    names = ["key", "_key", "of_id", "of_row", "stays", "clean", "quality", "clean_text", "found", "_found", "removed_lines", "score", "id", "row"]
+    text = "\n".join(" ".join(f"{word}{i}" for word in ("some", "words", "of", "text")) for i in range(20))
+    docs = spark.createDataFrame([(i, text.replace("words", f"words{i}"), *names) for i in range(2)], ", ".join([SCHEMA, *(f"{n} string" for n in names)]))
+    items = spark.createDataFrame([(1, "an item that no text has")], "item_id long, text string")
+    model = quality_classifier.fit(docs.selectExpr("text", "doc_id as label"), "text", "label")
+    whole = [quality_rules.keep_good(docs), jaccard_join.keep_one_of_each(docs), decontamination.drop_contaminated(docs, items)]
+    added = {
+        ("removed_lines",): line_dedup.without_repeated_lines(docs), ("found",): decontamination.find_items(docs, items), ("score",): quality_classifier.score(docs, model),
+    }
+    for replaced, result in [*(((), x) for x in whole), *added.items()]:
+        assert sorted(result.columns) == sorted(docs.columns)
+        rows = result.collect()
+        assert len(rows) == 2 and all(r[n] == n for r in rows for n in names if n not in replaced)
+
+
+def test_gnu_licences_are_told_apart(spark):
+    header = "This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version."
+    cases = {
+        "GPL-2.0": header.format(";", "General Public License", ";", "2"), "GPL-3.0": header.format(":", "General Public License", ",", "3"),
+        "LGPL-2.1": header.format(";", "Lesser General Public License", ";", "2.1"), "AGPL-3.0": header.format(":", "Affero General Public License", ",", "3"),
+        "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007",
+    }
+    found = license_scan.scan(spark.createDataFrame([(i, f"x y z {t} x y z") for i, t in enumerate(cases.values())], SCHEMA)).orderBy("doc_id").collect()
+    assert [{x.license for x in r.licenses} for r in found] == [{name} for name in cases]
+
+
 def test_personal_data_spans(spark):
     # The numbers, addresses and accounts here are made up for the test.
     text = "é a@b.c_x@d.e.f 1.2.3.4 256.1.1.1 x 4111 1111 1111 1111 x 4111111111111112 +49 (30) 1234567- GB82 WEST 1234 5698 7654 32"
