@@ -34,11 +34,12 @@ FREQUENT = 1 << 18
 #: Words that train as one sequence, sequences behind the first guess, and such looked at together.
 RUN = 64
 FIRST_RUNS = 8000
-RUNS_AT_ONCE = 2048
+RUNS_AT_ONCE = 4096
 FIRST_PASSES = 25
-#: Passes over all training texts: at most so many, and no more once a token's log10 probability rises by less.
-PASSES = 4
-LEAST_GAIN = 0.002
+#: Passes over all training texts before the one that learns each rare word: at most so many, and no more
+#: once a token's log10 probability rises by less.
+PASSES = 2
+LEAST_GAIN = 0.01
 SMOOTHING = 0.1
 #: How many occurrences the states of an average rare word count for in those of every word.
 PRIOR = 1.0
@@ -99,23 +100,23 @@ class Model:
 
     def expected(self, symbols: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, float]:
         """Over some runs: expected starts and moves, the places of all tokens, their states, and the log10-likelihood."""
-        at = begin[:, None] + np.arange(RUN)
-        real = at < end[:, None]
+        at = begin + np.arange(RUN)[:, None]  # a row for each step, so that a step's values lie together
+        real = at < end
         seen = self.likelier[np.maximum(symbols[np.minimum(at, len(symbols) - 1)], -1)]
         seen[~real] = 1  # what follows a run's end tells nothing
         forward, scale = np.empty_like(seen), np.empty(at.shape)
         for t in range(RUN):
-            forward[:, t] = seen[:, t] * (forward[:, t - 1] @ self.moves if t else self.start)
-            scale[:, t] = forward[:, t].sum(axis=1)
-            forward[:, t] /= scale[:, t, None]
-        backward, moves, state = np.ones((len(at), len(self.start))), np.zeros_like(self.moves), np.empty_like(seen)
+            forward[t] = seen[t] * (forward[t - 1] @ self.moves if t else self.start)
+            scale[t] = forward[t] @ np.ones(len(self.start))
+            forward[t] /= scale[t, :, None]
+        backward, moves, state = np.ones((len(begin), len(self.start))), np.zeros_like(self.moves), np.empty_like(seen)
         for t in range(RUN - 1, -1, -1):
-            state[:, t] = forward[:, t] * backward
-            ahead = seen[:, t] * backward / scale[:, t, None]
+            state[t] = forward[t] * backward
+            ahead = seen[t] * backward / scale[t, :, None]
             if t:
-                moves += self.moves * (forward[:, t - 1].T @ (ahead * real[:, t, None]))
+                moves += self.moves * (forward[t - 1].T @ (ahead * real[t, :, None]))
             backward = ahead @ self.moves.T
-        return state[:, 0].sum(axis=0), moves, at[real], state[real], float(np.log10(scale[real]).sum())
+        return state[0].sum(axis=0), moves, at[real], state[real], float(np.log10(scale[real]).sum())
 
     def log10(self, symbols: np.ndarray, at: np.ndarray, rare: np.ndarray) -> np.ndarray:
         """How much likelier each text is than its words alone make it.
@@ -225,6 +226,7 @@ def _expected(coded: DataFrame, model, by_word: bool) -> DataFrame:
         for batch in batches:
             symbols, at = _symbols(batch.column(0))
             symbols, words = _in_batch(symbols, at, batch.column(1)), batch.column(1).flatten().to_numpy()
+            words, place = np.unique(words, return_inverse=True) if by_word else (words[:0], None)
             begin, end, _ = runs_of(at)
             total = np.zeros((size + 2 + STATES, STATES)) if total is None else total
             of_rare, n_rare = np.zeros((len(words), STATES)), np.zeros(len(words))
@@ -238,10 +240,11 @@ def _expected(coded: DataFrame, model, by_word: bool) -> DataFrame:
                 total[-1, 0] += likelihood
                 if by_word:
                     is_rare = found < 0
-                    n_rare += np.bincount(-1 - found[is_rare], minlength=len(words))
+                    word = place[-1 - found[is_rare]]
+                    n_rare += np.bincount(word, minlength=len(words))
                     for s in range(STATES):
-                        of_rare[:, s] += np.bincount(-1 - found[is_rare], states[is_rare, s], len(words))
-            if by_word and len(words):
+                        of_rare[:, s] += np.bincount(word, states[is_rare, s], len(words))
+            if len(words):
                 yield rows(True, words, n_rare, of_rare)
         if total is not None:
             used = np.flatnonzero(total.any(axis=1))
@@ -281,16 +284,24 @@ def _first_guess(coded: DataFrame, vocabulary: Vocabulary, total: int) -> Model:
 def train(coded: DataFrame, vocabulary: Vocabulary, total: int) -> tuple[Model, DataFrame]:
     """The model of all ``coded`` texts, and (word, n, likelier) of each word that is not frequent."""
     context, size = coded.sparkSession.sparkContext, len(vocabulary.words) + 1
+
+    def learnt(model: Model, by_word: bool) -> tuple[np.ndarray, DataFrame]:
+        found = _expected(coded, context.broadcast(model), by_word)
+        found = saved(found, "expected-counts") if by_word else found
+        own, sums = found.where("not rare").toArrow(), np.zeros((size + 2 + STATES, STATES))
+        sums[own["key"].to_numpy()] = np.stack([own[c].to_numpy() for c in _SUMS], axis=1)
+        return sums, found
+
+    estimate = lambda sums: Model.estimate(sums[size], sums[size + 1 : -1], sums[:size], vocabulary.shares)
     model, before = _first_guess(coded, vocabulary, total), -np.inf
     for _ in range(PASSES):
-        found = saved(_expected(coded, context.broadcast(model), by_word=True), "expected-counts")
-        own = found.where("not rare").toArrow()
-        sums = np.zeros((size + 2 + STATES, STATES))
-        sums[own["key"].to_numpy()] = np.stack([own[c].to_numpy() for c in _SUMS], axis=1)
-        model = Model.estimate(sums[size], sums[size + 1 : -1], sums[:size], vocabulary.shares)
-        gain, before = sums[-1, 0] / max(total, 1) - before, sums[-1, 0] / max(total, 1)
-        if gain < LEAST_GAIN:
+        sums, _ = learnt(model, by_word=False)
+        model, now = estimate(sums), sums[-1, 0] / max(total, 1)
+        if now - before < LEAST_GAIN:
             break
+        before = now
+    sums, found = learnt(model, by_word=True)
+    model = estimate(sums)
     # From here on each rare word has states of its own; unseen ones keep those of the average rare word.
     states = Model.states(sums[:size])
     of_word = [(F.col(c) + PRIOR * float(r)) / (F.col("n") + PRIOR) for c, r in zip(_SUMS, states[-1], strict=True)]

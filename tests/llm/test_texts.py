@@ -177,7 +177,7 @@ def test_expected_counts_equal_those_over_all_paths():
     starts, moves, places, states, likelihood = model.expected(symbols, begin, end)
     direct = [_all_paths(model, model.likelier[symbols[i:j]]) for i, j in zip(at[:-1], at[1:], strict=True)]
     assert np.allclose(starts, sum(x[1] for x in direct)) and np.allclose(moves, sum(x[2] for x in direct))
-    assert [*places] == [*range(13)] and np.allclose(states, np.concatenate([x[3] for x in direct]))
+    assert sorted(places) == [*range(13)] and np.allclose(states, np.concatenate([x[3] for x in direct])[places])
     assert math.isclose(likelihood, sum(math.log10(x[0]) for x in direct))
 
 
