@@ -1,7 +1,7 @@
 """Document quality from labelled neighbours in a latent space.
 
-A text's features are the three-character shapes in it (letters by case, digits, marks)
-and some traits of the whole. The singular vectors of labelled documents' weighted
+A text's features are its words, without regard to the case of A-Z, the three-character
+shapes in it (letters by case, digits, marks) and some traits of the whole. The singular vectors of labelled documents' weighted
 features span the latent space. Every document is compared with all labelled ones by
 cosine, in blocks, and its nearest neighbours vote with their similarity as weight.
 
@@ -28,8 +28,11 @@ MAX_LABELLED = 3000
 DIMENSIONS = 48
 NEIGHBOURS = 15
 THRESHOLD = 0.3
+#: Columns for words and for shapes, each of which has one by its hash.
+WORDS = 1024
 SHAPES = 2048
 TRAITS = 32
+FEATURES = SHAPES + TRAITS + WORDS
 
 #: A class for each byte: letters by case, digits, non-ASCII, and each mark by itself.
 _CLASS = np.arange(256, dtype=np.int64)
@@ -37,9 +40,9 @@ _CLASS[97:123], _CLASS[65:91], _CLASS[48:58], _CLASS[128:] = 97, 65, 48, 97
 
 
 def features(block: W.Block) -> np.ndarray:
-    """A row for each document: shares of shapes, then traits as one of some steps each."""
+    """A row for each document: shares of shapes, traits as one of some steps each, then shares of words."""
     n, data = len(block), _CLASS[block.data]
-    out = np.zeros((n, SHAPES + TRAITS), dtype=np.float32)
+    out = np.zeros((n, FEATURES), dtype=np.float32)
     if len(data) > 2:
         doc = np.repeat(np.arange(n), np.diff(block.doc_at))
         shape = (data[:-2] * 961 + data[1:-1] * 31 + data[2:]) * 40503 % 65521 % SHAPES
@@ -47,6 +50,9 @@ def features(block: W.Block) -> np.ndarray:
         out[:, :SHAPES] = np.bincount(doc[:-2][inside] * SHAPES + shape[inside], minlength=n * SHAPES).reshape(n, SHAPES)
     out[:, :SHAPES] = np.sqrt(out[:, :SHAPES] / np.maximum(out[:, :SHAPES].sum(axis=1, keepdims=True), 1))
     n_words = np.diff(block.word_at)
+    word = np.repeat(np.arange(n), n_words) * WORDS + (block.hashes % np.uint64(WORDS)).astype(np.int64)
+    words = np.bincount(word, minlength=n * WORDS).reshape(n, WORDS)
+    out[:, SHAPES + TRAITS :] = 0.5 * np.sqrt(words / np.maximum(n_words, 1)[:, None])
     kinds = np.array([len(W.distinct(block.hashes[i:j])) for i, j in zip(block.word_at[:-1], block.word_at[1:], strict=True)])
     length = np.minimum(np.log2(n_words + 1), 15).astype(np.int64)
     variety = (kinds / np.maximum(n_words, 1) * 15).astype(np.int64)
@@ -85,9 +91,9 @@ def fit(labelled: DataFrame, text: str, label: str, dimensions: int = DIMENSIONS
                 yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)[block.first : block.first + len(block)]], ["row", "label"])
 
     found = labelled.select(text, F.col(label).cast("double")).mapInArrow(describe, "row binary, label double").orderBy("row", "label").toArrow()
-    rows = np.frombuffer(b"".join(found["row"].to_pylist()), dtype=np.float16).astype(np.float32).reshape(-1, SHAPES + TRAITS)
+    rows = np.frombuffer(b"".join(found["row"].to_pylist()), dtype=np.float16).astype(np.float32).reshape(-1, FEATURES)
     weights = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))).astype(np.float32) + 1
-    _, _, axes = np.linalg.svd((rows * weights) if len(rows) else np.zeros((1, SHAPES + TRAITS), np.float32), full_matrices=False)
+    _, _, axes = np.linalg.svd((rows * weights) if len(rows) else np.zeros((1, FEATURES), np.float32), full_matrices=False)
     model = Model(weights, np.ascontiguousarray(axes[:dimensions].T), np.empty((0, 0)), found["label"].to_numpy())
     return model._replace(vectors=model.project(rows))
 
