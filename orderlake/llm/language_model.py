@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import words as W
@@ -45,6 +45,9 @@ SMOOTHING = 0.1
 PRIOR = 1.0
 END = np.uint64(0xE4D)
 _SUMS = [f"s{s}" for s in range(STATES)]
+#: A rare word's states travel as one number: so many bits each, the first state lowest.
+STATE_BITS = 15
+TOP = (1 << STATE_BITS) - 1
 
 
 def tokens(block: W.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +60,11 @@ class Vocabulary:
     """The frequent words with their counts, and the sums over all words."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> None:
-        order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order]
+        # The most frequent word has place 0: texts are mostly small numbers then, which compress well.
+        by_count, by_hash = np.lexsort((words, -counts)), np.argsort(words)
+        place = np.empty(len(words), dtype=np.int32)
+        place[by_count] = np.arange(len(words))
+        self.words, self.places, self.counts = words[by_hash], place[by_hash], counts[by_count]
         self.norm = total + SMOOTHING * (distinct + 1)
         self.shares = (self.counts + SMOOTHING) / self.norm
 
@@ -67,7 +73,7 @@ class Vocabulary:
         if not len(self.words):
             return np.full(len(found), -1, dtype=np.int32)
         at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
-        return np.where(self.words[at] == found, at, -1).astype(np.int32)
+        return np.where(self.words[at] == found, self.places[at], np.int32(-1))
 
 
 def runs_of(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,17 +86,17 @@ def runs_of(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Model:
-    """``likelier`` has a row for each frequent word and a last one for all others."""
+    """``likelier`` has a row for each frequent word and a last one for all others; ``usual`` is how likely each state is at any word."""
 
-    def __init__(self, start: np.ndarray, moves: np.ndarray, likelier: np.ndarray) -> None:
-        self.start, self.moves, self.likelier = start, moves, likelier
+    def __init__(self, start: np.ndarray, moves: np.ndarray, states: np.ndarray, usual: np.ndarray) -> None:
+        self.start, self.moves, self.likelier, self.usual = start, moves, states / usual, usual
 
     @classmethod
     def estimate(cls, start: np.ndarray, moves: np.ndarray, emits: np.ndarray, shares: np.ndarray) -> Model:
         """The likeliest model for expected counts; ``emits`` has the rows of ``likelier``, ``shares`` those of the frequent words."""
         states = cls.states(emits)
         usual = shares @ states[:-1] + (1 - shares.sum()) * states[-1]
-        return cls((start + 1) / (start + 1).sum(), (moves + 1) / (moves + 1).sum(axis=1, keepdims=True), states / usual)
+        return cls((start + 1) / (start + 1).sum(), (moves + 1) / (moves + 1).sum(axis=1, keepdims=True), states, usual)
 
     @staticmethod
     def states(emits: np.ndarray) -> np.ndarray:
@@ -98,6 +104,12 @@ class Model:
         rare = (emits[-1] + SMOOTHING) / (emits[-1] + SMOOTHING).sum()
         return np.vstack([(emits[:-1] + PRIOR * rare) / (emits[:-1].sum(axis=1, keepdims=True) + PRIOR), rare])
 
+    def likelier_rare(self, packed: np.ndarray) -> np.ndarray:
+        """Rows like those of ``likelier`` for rare words' packed states; 0 stands for a word that no training text has."""
+        found = (packed[:, None] >> (STATE_BITS * np.arange(len(self.start))) & TOP) / TOP / self.usual
+        found[packed == 0] = self.likelier[-1]
+        return found
+
     def expected(self, symbols: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, float]:
         """Over some runs: expected starts and moves, the places of all tokens, their states, and the log10-likelihood."""
         at = begin + np.arange(RUN)[:, None]  # a row for each step, so that a step's values lie together
@@ -167,12 +179,12 @@ def _count(texts: DataFrame) -> DataFrame:
 
 
 def _coded(docs: DataFrame, vocabulary) -> DataFrame:
-    """``docs`` (id, text) as (row, id, symbols, rare): places in the vocabulary, or below zero those in the list ``rare``."""
+    """``docs`` (id, learns, text) as (row, id, learns, symbols, rare): places in the vocabulary, or below zero those in the list ``rare``."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for block in W.blocks(batch.column(1), W.SPACED):
+            for block in W.blocks(batch.column(2), W.SPACED):
                 words, at = tokens(block)
                 symbols = vocabulary.value.look_up(words)
                 rare = np.flatnonzero(symbols < 0)
@@ -184,15 +196,15 @@ def _coded(docs: DataFrame, vocabulary) -> DataFrame:
                 symbols[rare] = list_at[text] - np.cumsum(is_new)
                 columns = [
                     pa.array(np.arange(row, row + len(block))),
-                    batch.column(0)[block.first : block.first + len(block)],
+                    *(column[block.first : block.first + len(block)] for column in batch.columns[:2]),
                     pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer((4 * at).astype(np.int32)), pa.py_buffer(symbols)]),
                     pa.ListArray.from_arrays(pa.array(list_at), pa.array(words[rare[is_new]].view(np.int64))),
                 ]
                 row += len(block)
-                yield pa.RecordBatch.from_arrays(columns, ["row", "id", "symbols", "rare"])
+                yield pa.RecordBatch.from_arrays(columns, ["row", "id", "learns", "symbols", "rare"])
 
     kind = docs.schema[0].dataType.simpleString()
-    return saved(docs.mapInArrow(code, f"row long, id {kind}, symbols binary, rare array<long>"), "symbols")
+    return saved(docs.mapInArrow(code, f"row long, id {kind}, learns boolean, symbols binary, rare array<long>"), "symbols")
 
 
 def _symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -214,7 +226,8 @@ def _expected(coded: DataFrame, model, by_word: bool) -> DataFrame:
     """(rare, key, n, s0, ...) summed over all texts.
 
     Keys of rows that aren't ``rare``: the frequent words' places, then all other words, the starts,
-    the moves from each state and the likelihood. ``rare`` ones, if ``by_word``, are the other words.
+    the moves from each state and the likelihood. ``rare`` ones, if ``by_word``, are the other words; they
+    leave out the last state, which has what the others lack of ``n``.
     """
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,7 +255,7 @@ def _expected(coded: DataFrame, model, by_word: bool) -> DataFrame:
                     is_rare = found < 0
                     word = place[-1 - found[is_rare]]
                     n_rare += np.bincount(word, minlength=len(words))
-                    for s in range(STATES):
+                    for s in range(STATES - 1):
                         of_rare[:, s] += np.bincount(word, states[is_rare, s], len(words))
             if len(words):
                 yield rows(True, words, n_rare, of_rare)
@@ -282,12 +295,13 @@ def _first_guess(coded: DataFrame, vocabulary: Vocabulary, total: int) -> Model:
 
 
 def train(coded: DataFrame, vocabulary: Vocabulary, total: int) -> tuple[Model, DataFrame]:
-    """The model of all ``coded`` texts, and (word, n, likelier) of each word that is not frequent."""
+    """The model of all ``coded`` texts, and (word, n, states) of each word that is not frequent."""
     context, size = coded.sparkSession.sparkContext, len(vocabulary.words) + 1
 
     def learnt(model: Model, by_word: bool) -> tuple[np.ndarray, DataFrame]:
         found = _expected(coded, context.broadcast(model), by_word)
-        found = saved(found, "expected-counts") if by_word else found
+        if by_word:
+            found = saved(found.select("rare", "key", "n", *(F.col(c).cast("float").alias(c) for c in _SUMS)), "expected-counts")
         own, sums = found.where("not rare").toArrow(), np.zeros((size + 2 + STATES, STATES))
         sums[own["key"].to_numpy()] = np.stack([own[c].to_numpy() for c in _SUMS], axis=1)
         return sums, found
@@ -304,40 +318,40 @@ def train(coded: DataFrame, vocabulary: Vocabulary, total: int) -> tuple[Model,
     model = estimate(sums)
     # From here on each rare word has states of its own; unseen ones keep those of the average rare word.
     states = Model.states(sums[:size])
-    of_word = [(F.col(c) + PRIOR * float(r)) / (F.col("n") + PRIOR) for c, r in zip(_SUMS, states[-1], strict=True)]
-    rare = found.where("rare")
-    held = rare.agg(*(F.coalesce(F.sum((F.col("n") + SMOOTHING) / vocabulary.norm * p), F.lit(0.0)) for p in of_word)).first()
+    sums_of = [*map(F.col, _SUMS[:-1]), F.col("n") - sum(map(F.col, _SUMS[:-1]))]
+    share = [(c + PRIOR * float(x)) / (F.col("n") + PRIOR) for c, x in zip(sums_of, states[-1], strict=True)]
+    packed = sum(F.shiftleft(F.greatest(F.round(p * TOP), F.lit(1)).cast("long"), STATE_BITS * k) for k, p in enumerate(share))
+    rare = found.where("rare").select(F.col("key").alias("word"), "n", packed.alias("states"))
+    unpacked = [F.shiftright("states", STATE_BITS * k).bitwiseAND(TOP) / TOP for k in range(STATES)]
+    held = rare.agg(*(F.coalesce(F.sum((F.col("n") + SMOOTHING) / vocabulary.norm * p), F.lit(0.0)) for p in unpacked)).first()
     usual = vocabulary.shares @ states[:-1] + np.array(held) + SMOOTHING / vocabulary.norm * states[-1]
-    likelier = F.array(*(p / float(u) for p, u in zip(of_word, usual, strict=True)))
-    return Model(model.start, model.moves, states / usual), rare.select(F.col("key").alias("word"), "n", likelier.alias("likelier"))
+    return Model(model.start, model.moves, states, usual), rare
 
 
 # ---------------------------------------------------------------- scoring
 
 
-def score(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, n_tokens, n_known, train_tokens, base_score, score) of all ``docs``, learnt from the texts of ``training``.
+def score(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(id, n_tokens, n_known, train_tokens, base_score, score) of all ``docs``, learnt from those rows where ``learns`` is true.
 
     ``base_score`` is the log10 probability by the words' smoothed shares alone, ``score`` that of the model.
     """
     context = docs.sparkSession.sparkContext
-    counts = _count(training.select(text))
+    docs = docs.select(F.col(doc_id).alias("id"), F.coalesce(learns, F.lit(False)).alias("learns"), F.col(text).alias("text"))
+    counts = _count(docs.where("learns").select("text"))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = most_frequent(counts, FREQUENT).toArrow()
     known = Vocabulary(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), total, distinct)
     vocabulary = context.broadcast(known)
-    trained, rare = train(_coded(training.select(doc_id, text), vocabulary), known, total)
+    coded = _coded(docs, vocabulary)
+    trained, rare = train(coded.where("learns"), known, total)
     model = context.broadcast(trained)
 
-    coded = _coded(docs.select(doc_id, text), vocabulary)
     asked = coded.select("row", F.posexplode("rare").alias("place", "word")).join(rare, "word", "left")
-    unseen = F.array(*(F.lit(float(x)) for x in trained.likelier[-1]))
-    value = F.struct("place", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("likelier", unseen).alias("likelier"))
+    value = F.struct("place", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n", "states")))
     values = asked.groupBy("row").agg(F.array_sort(F.collect_list(value)).alias("found"))
-    none = lambda kind: F.array().cast(f"array<{kind}>")
-    rows = coded.join(values, "row", "left").select(
-        "id", "symbols", F.coalesce("found.n", none("long")).alias("n"), F.coalesce(F.flatten("found.likelier"), none("double")).alias("likelier")
-    )
+    none = F.array().cast("array<long>")
+    rows = coded.join(values, "row", "left").select("id", "symbols", *(F.coalesce(f"found.{c}", none).alias(c) for c in ("n", "states")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -347,11 +361,11 @@ def score(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: st
             counts[symbols < 0] = n_rare[-1 - symbols[symbols < 0]]
             sums = lambda x, at=at: np.add.reduceat(x, at[:-1]) if len(at) > 1 else x[:0]
             base = sums(np.log10((counts + SMOOTHING) / vocabulary.value.norm))
-            more = model.value.log10(symbols, at, batch.column(3).flatten().to_numpy().reshape(-1, STATES))
+            more = model.value.log10(symbols, at, model.value.likelier_rare(batch.column(3).flatten().to_numpy()))
             columns = [batch.column(0), *map(pa.array, (np.diff(at), sums((counts > 0).astype(np.int64)), base, base + more))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_known", "base_score", "score"])
 
-    kind = docs.schema[doc_id].dataType.simpleString()
+    kind = docs.schema["id"].dataType.simpleString()
     scored = rows.mapInArrow(run, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
     return scored.select("id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
@@ -359,5 +373,5 @@ def score(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: st
 def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The likelihood of each document's text; a tenth of the ids is never learnt from."""
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")
-    found = score(docs, docs.where(~is_held_out("doc_id", 10)))
+    found = score(docs, ~is_held_out("doc_id", 10))
     return found.select(F.col("id").alias("doc_id"), is_held_out("id", 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -203,7 +203,7 @@ def test_word_counts_behind_the_score(docs, monkeypatch, frequent):
     words = {i: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate({i: i + 32 for i in range(65, 91)})), None] for i, t in enumerate(TEXTS)}
     counts = Counter(w for i in words if i % 2 for w in words[i])
     total = sum(counts.values())
-    for r in language_model.score(docs, docs.where("doc_id % 2 = 1")).collect():
+    for r in language_model.score(docs, F.col("doc_id") % 2 == 1).collect():
         expected = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words[r.id])
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words[r.id]), sum(w in counts for w in words[r.id]), total)
         assert math.isclose(r.base_score, expected, rel_tol=1e-9, abs_tol=1e-12) and r.score < 0
@@ -217,16 +217,16 @@ def test_states_of_all_words_add_up(spark, monkeypatch):
     total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
     top = language_model.most_frequent(counts, 3).toArrow()
     known = language_model.Vocabulary(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), total, distinct)
-    model, rare = language_model.train(language_model._coded(texts, spark.sparkContext.broadcast(known)), known, total)
+    model, rare = language_model.train(language_model._coded(texts.select("doc_id", F.lit(True), "text"), spark.sparkContext.broadcast(known)), known, total)
     rows = rare.collect()
     assert len(rows) + len(known.words) == distinct and {r.word: r.n for r in rows}.items() <= {r.word: r.n for r in counts.collect()}.items()
     given = known.shares @ model.likelier[:-1] + 0.1 / known.norm * model.likelier[-1]
-    assert np.allclose(given + sum((r.n + 0.1) / known.norm * np.array(r.likelier) for r in rows), 1)
+    assert np.allclose(given + sum((r.n + 0.1) / known.norm * model.likelier_rare(np.array([r.states]))[0] for r in rows), 1)
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""], ["same"] * 9, ["same " * 500]])
 def test_uniform_and_missing_training_texts(spark, docs, texts):
-    training = spark.createDataFrame([*enumerate(texts)], SCHEMA).coalesce(1)
-    found = language_model.score(docs, training).collect()
-    assert len(found) == len(TEXTS) and all(math.isfinite(r.score) and r.score <= 1e-9 for r in found)
-    assert language_model.score(training, docs).count() == len(texts)
+    both = docs.union(spark.createDataFrame([(100 + i, t) for i, t in enumerate(texts)], SCHEMA)).coalesce(1)
+    for learns in (F.col("doc_id") >= 100, F.col("doc_id") < 100):
+        found = language_model.score(both, learns).collect()
+        assert len(found) == len(TEXTS) + len(texts) and all(math.isfinite(r.score) and r.score <= 1e-9 for r in found)
