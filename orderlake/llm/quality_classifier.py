@@ -93,8 +93,11 @@ def fit(labelled: DataFrame, text: str, label: str, dimensions: int = DIMENSIONS
     found = labelled.select(text, F.col(label).cast("double")).mapInArrow(describe, "row binary, label double").orderBy("row", "label").toArrow()
     rows = np.frombuffer(b"".join(found["row"].to_pylist()), dtype=np.float16).astype(np.float32).reshape(-1, FEATURES)
     weights = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))).astype(np.float32) + 1
-    _, _, axes = np.linalg.svd((rows * weights) if len(rows) else np.zeros((1, FEATURES), np.float32), full_matrices=False)
-    model = Model(weights, np.ascontiguousarray(axes[:dimensions].T), np.empty((0, 0)), found["label"].to_numpy())
+    # The singular vectors of the features by way of those of the documents, of which there are fewer.
+    weighted = rows * weights
+    size, of_documents = np.linalg.eigh(weighted @ weighted.T)
+    axes = weighted.T @ of_documents[:, -dimensions:] / np.sqrt(np.maximum(size[-dimensions:], 1e-6))
+    model = Model(weights, np.ascontiguousarray(axes), np.empty((0, 0)), found["label"].to_numpy())
     return model._replace(vectors=model.project(rows))
 
 
