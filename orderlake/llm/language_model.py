@@ -48,6 +48,8 @@ _SUMS = [f"s{s}" for s in range(STATES)]
 #: A rare word's states travel as one number: so many bits each, the first state lowest.
 STATE_BITS = 15
 TOP = (1 << STATE_BITS) - 1
+#: Expected counts of words are rounded to such parts of one, by task, so that they take little room on their way.
+COUNT_PARTS = 256
 
 
 def tokens(block: W.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -204,7 +206,7 @@ def _coded(docs: DataFrame, vocabulary) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["row", "id", "learns", "symbols", "rare"])
 
     kind = docs.schema[0].dataType.simpleString()
-    return saved(docs.mapInArrow(code, f"row long, id {kind}, learns boolean, symbols binary, rare array<long>"), "symbols")
+    return saved(docs.mapInArrow(code, f"row long, id {kind}, learns boolean, symbols binary, rare array<long>"), "symbols", compression="zstd")
 
 
 def _symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -258,8 +260,9 @@ def _expected(coded: DataFrame, model, by_word: bool) -> DataFrame:
                     for s in range(STATES - 1):
                         of_rare[:, s] += np.bincount(word, states[is_rare, s], len(words))
             if len(words):
-                yield rows(True, words, n_rare, of_rare)
+                yield rows(True, words, n_rare, np.round(of_rare * COUNT_PARTS) / COUNT_PARTS)
         if total is not None:
+            total[:size] = np.round(total[:size] * COUNT_PARTS) / COUNT_PARTS
             used = np.flatnonzero(total.any(axis=1))
             yield rows(False, used, np.zeros(len(used)), total[used])
 
@@ -301,7 +304,7 @@ def train(coded: DataFrame, vocabulary: Vocabulary, total: int) -> tuple[Model,
     def learnt(model: Model, by_word: bool) -> tuple[np.ndarray, DataFrame]:
         found = _expected(coded, context.broadcast(model), by_word)
         if by_word:
-            found = saved(found.select("rare", "key", "n", *(F.col(c).cast("float").alias(c) for c in _SUMS)), "expected-counts")
+            found = saved(found.select("rare", "key", "n", *(F.col(c).cast("float").alias(c) for c in _SUMS)), "expected-counts", compression="zstd")
         own, sums = found.where("not rare").toArrow(), np.zeros((size + 2 + STATES, STATES))
         sums[own["key"].to_numpy()] = np.stack([own[c].to_numpy() for c in _SUMS], axis=1)
         return sums, found
