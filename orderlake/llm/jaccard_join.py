@@ -11,7 +11,8 @@ The distance ``1 - |x & y| / |x | y|`` is a metric, and documents link within
 2. In each region one document is the pivot. Each document is compared with the pivot of
    most of its regions. By the triangle inequality, documents whose distances to a pivot
    differ by more than the bound cannot link. Only regions that still hold several groups
-   go on, pivots included; the larger ones get more pivots and are looked through again.
+   go on, pivots included. The larger ones are gone through again with another pivot, a
+   central document of their largest group, as long as that finds many links.
 3. What is left is compared directly, in blocks of a bounded size: a large region is
    spread over many tasks, and just the pairs that can link leave them.
 
@@ -41,9 +42,9 @@ SHINGLE = 5
 PERCENT = 80
 #: Shingles that are put last, the most frequent first; only the order depends on them, not the result.
 FREQUENT = 1 << 18
-#: Regions with more open documents get further pivots before they are compared directly.
+#: Regions with more open documents get further pivots, one after another, before they are compared directly.
 SMALL_REGION = 256
-PIVOTS = 16
+PIVOTS = 8
 #: Documents of a region in one block; a task compares two blocks at a time.
 BLOCK = 1024
 SKETCH = 256
@@ -237,11 +238,22 @@ def _open_rows(rows: DataFrame, links: DataFrame) -> DataFrame:
     return saved(rows.join(regions.where("r0 != r1"), "key").select(*rows.columns, "members"), "open")
 
 
-def _pivots(rows: DataFrame) -> DataFrame:
-    """Up to ``PIVOTS`` documents of each region, each of another group, those of small groups first."""
-    groups = rows.groupBy("key", "root").agg(F.count("*").alias("size"), F.min(F.struct("node", "far")).alias("pivot"))
-    slots = groups.groupBy("key", F.pmod(F.xxhash64("root"), F.lit(PIVOTS))).agg(F.min(F.struct("size", "root", "pivot")).alias("p"))
-    return slots.select("key", F.col("p.pivot.node").alias("pivot"), F.col("p.root").alias("root_p"), F.col("p.pivot.far").alias("far_p"))
+def _pivots(rows: DataFrame, former: DataFrame | None) -> DataFrame:
+    """A document of each region's largest group that wasn't its pivot before.
+
+    It is the one in most regions: shingles of its own give a document no region, so it differs least from the others.
+    """
+    spread = rows.groupBy("node").agg(F.count("*").alias("spread"))
+    fresh = rows if former is None else rows.join(former.select("key", F.col("pivot").alias("node")), ["key", "node"], "left_anti")
+    groups = fresh.join(spread, "node").groupBy("key", "root").agg(F.count("*").alias("size"), F.max(F.struct("spread", "node", "far")).alias("pivot"))
+    chosen = groups.groupBy("key").agg(F.max(F.struct("size", "pivot", "root")).alias("p"))
+    return chosen.select("key", F.col("p.pivot.node").alias("pivot"), F.col("p.root").alias("root_p"), F.col("p.pivot.far").alias("far_p"))
+
+
+def _one_each(shared: DataFrame) -> DataFrame:
+    """(a, b): each document and the pivot of most of its regions; near copies share most of theirs."""
+    counts = shared.groupBy("node", "pivot").agg(F.count("*").alias("regions"))
+    return counts.groupBy(F.col("node").alias("a")).agg(F.max_by("pivot", F.struct("regions", "pivot")).alias("b"))
 
 
 def _in_blocks(rows: DataFrame) -> DataFrame:
@@ -261,9 +273,7 @@ def _groups(docs: DataFrame, known: DataFrame, doc_id: str, text: str, size: int
         return _distances(saved(_plausible(pairs, nodes, percent), "pairs"), docs, known, doc_id, text, size)
 
     rows = saved(_regions(docs, text, size, percent), "regions")
-    # Every document against one pivot, that of most of its regions; near copies share most of theirs.
-    shared = saved(rows.where("node != pivot").groupBy("node", "pivot").agg(F.count("*").alias("regions")), "stars")
-    stars = shared.groupBy(F.col("node").alias("a")).agg(F.max_by("pivot", F.struct("regions", "pivot")).alias("b"))
+    stars = _one_each(rows.where("node != pivot"))
     measured = saved(linked(stars), "distances")
     is_linked = f"100 * shared >= {percent} * total"
     links = measured.where(is_linked).select("a", "b")
@@ -271,12 +281,19 @@ def _groups(docs: DataFrame, known: DataFrame, doc_id: str, text: str, size: int
     # A pivot stays in its region, at no distance, as it may link with documents that were compared with other pivots.
     rows = rows.join(far, ["node", "pivot"], "left").select("key", "node", F.when(F.col("node") == F.col("pivot"), 0.0).otherwise(F.col("far")).alias("far"))
     rows = _open_rows(rows, links)
-    large = rows.where(f"members > {SMALL_REGION}")
-    pivots = saved(_pivots(large), "pivots")
-    stars = large.join(pivots, "key").where("root != root_p").where(_window("far", "far_p", percent))
-    more = linked(stars.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
-    links = saved(links.union(more.where(is_linked).select("a", "b")), "links")
-    rows = _open_rows(rows.select("key", "node", "far"), links)
+    former = None
+    for _ in range(PIVOTS):
+        large = rows.where(f"members > {SMALL_REGION}")
+        if large.isEmpty():
+            break
+        pivots = saved(_pivots(large, former), "pivots")
+        former = pivots if former is None else former.union(pivots)
+        stars = _one_each(large.join(pivots, "key").where("root != root_p").where(_window("far", "far_p", percent)))
+        more = saved(linked(stars).where(is_linked).select("a", "b"), "links")
+        links = links.union(more)
+        if more.count() < SMALL_REGION:
+            break
+        rows = _open_rows(rows.select("key", "node", "far"), links)
     close = _in_blocks(rows.join(nodes, "node")).mapInArrow(lambda b: _neighbours(b, percent), "a long, b long")
     return components(links.union(linked(close.distinct()).where(is_linked).select("a", "b")))
 
