@@ -17,7 +17,9 @@ The distance ``1 - |x & y| / |x | y|`` is a metric, and documents link within
    spread over many tasks, and just the pairs that can link leave them.
 
 Before shingle sets are compared, a sketch of 256 shingle counts bounds the
-distance from below. Pairs that are dropped can't link, so the groups are exact.
+distance from below, and for large sets a finer one does, whose counts grow in number
+with the set: in few counts, the differences of large sets cancel out. Pairs that are
+dropped can't link, so the groups are exact.
 
 Texts split at ASCII white space, without regard to the case of A-Z. A text with
 fewer words than a shingle is one shingle. Null, empty and blank texts have no
@@ -40,25 +42,38 @@ from orderlake.llm.tables import key_filter, may_hold, most_frequent, read, save
 
 SHINGLE = 5
 PERCENT = 80
+#: Text in work at a time; a task takes about 50 times as much memory for it.
+TEXT_BYTES = 1 << 19
 #: Shingles that are put last, the most frequent first; only the order depends on them, not the result.
 FREQUENT = 1 << 18
+#: Shingles among which one must be found several times to count as frequent.
+COUNTED = 300_000
 #: Regions with more open documents get further pivots, one after another, before they are compared directly.
 SMALL_REGION = 256
 PIVOTS = 8
 #: Documents of a region in one block; a task compares two blocks at a time.
 BLOCK = 1024
 SKETCH = 256
+#: Shingles a count in the finer sketch of a large set, at most.
+PER_COUNT = 4
 
 
 def _frequent_shingles(docs: DataFrame, text: str, size: int) -> np.ndarray:
     """The most frequent shingles of the corpus, the rarest of them first."""
 
+    def often(shingles: list[np.ndarray]) -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(shingles), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys[n > 3].view(np.int64)), pa.array(n[n > 3])], ["key", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in W.blocks(batch.column(0), W.SPACED):
-                keys, n = np.unique(W.windows(block.hashes, size), return_counts=True)
-                often = n > 3
-                yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(n[often])], ["key", "n"])
+            held = [np.empty(0, np.uint64)]
+            for block in W.blocks(batch.column(0), W.SPACED, TEXT_BYTES):
+                held.append(W.windows(block.hashes, size))
+                if sum(map(len, held)) >= COUNTED:
+                    yield often(held)
+                    held = held[:1]
+            yield often(held)
 
     found = saved(docs.select(text).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "shingle-counts")
     top = most_frequent(found, FREQUENT).toArrow()
@@ -81,25 +96,33 @@ def _node(shingles: np.ndarray) -> int:
     return int(W.mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0].view(np.int64)) if len(shingles) else 0
 
 
-def _sketch(shingles: np.ndarray) -> bytes:
+def _sketch(shingles: np.ndarray, size: int = SKETCH) -> bytes:
     """Shingle counts by hash; their differences never exceed those of the sets."""
-    counts = np.bincount((shingles & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH)
+    counts = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size)
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
+def _fine_sketch(shingles: np.ndarray) -> bytes | None:
+    """A sketch that grows with the set, by powers of two; none if the usual one is as fine."""
+    size = SKETCH
+    while size * PER_COUNT < len(shingles):
+        size *= 2
+    return _sketch(shingles, size) if size > SKETCH else None
+
+
 def _documents(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
-    """(id, row, key, node, n, sketch) of every document; ``row`` and ``key`` are hashes of its text and of id and text."""
+    """(id, row, key, node, n, sketch, fine) of every document; ``row`` and ``key`` are hashes of its text and of id and text."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(_node(s), len(s), _sketch(s)) for b in W.blocks(batch.column(1), W.SPACED) for s in W.shingle_sets(b, size)]
-            nodes, n, sketches = zip(*sets, strict=True) if sets else ((), (), ())
-            columns = [*batch.columns[:1], *batch.columns[2:], pa.array(nodes, pa.int64()), pa.array(n, pa.int64()), pa.array(sketches, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "row", "key", "node", "n", "sketch"])
+            sets = [(_node(s), len(s), _sketch(s), _fine_sketch(s)) for b in W.blocks(batch.column(1), W.SPACED, TEXT_BYTES) for s in W.shingle_sets(b, size)]
+            nodes, n, sketches, fine = zip(*sets, strict=True) if sets else ((), (), (), ())
+            found = [pa.array(nodes, pa.int64()), pa.array(n, pa.int64()), pa.array(sketches, pa.binary()), pa.array(fine, pa.binary())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:1], *batch.columns[2:], *found], ["id", "row", "key", "node", "n", "sketch", "fine"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.col(doc_id).alias("id"), text, F.xxhash64(text).alias("row"), F.xxhash64(doc_id, text).alias("key"))
-    return rows.mapInArrow(describe, f"id {kind}, row long, key long, node long, n long, sketch binary")
+    return rows.mapInArrow(describe, f"id {kind}, row long, key long, node long, n long, sketch binary, fine binary")
 
 
 def _regions(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
@@ -112,7 +135,7 @@ def _regions(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     def keyed(shared=None) -> DataFrame:
         def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block in W.blocks(batch.column(0), W.SPACED):
+                for block in W.blocks(batch.column(0), W.SPACED, TEXT_BYTES):
                     found = {}
                     for shingles in W.shingle_sets(block, size):
                         node, n = _node(shingles), len(shingles)
@@ -142,19 +165,39 @@ def _sketches(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
 
 
+def _may_link_finely(a: pa.Scalar, b: pa.Scalar, total: int, percent: int) -> bool:
+    """The same for two sketches of large sets; the longer one is folded to the length of the other."""
+    if not (a.is_valid and b.is_valid):
+        return True
+    a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint8) for x in (a, b))
+    size = min(len(a), len(b))
+    a, b = (x.reshape(-1, size).sum(axis=0, dtype=np.int64) for x in (a, b))
+    apart = int(np.abs(a - b).sum())
+    return 100 * (total - apart) >= percent * (total + apart)
+
+
 def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that their sketches don't rule out."""
+    ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b"))
+    chosen = pairs.sparkSession.sparkContext.broadcast(key_filter(ends))
+
+    def in_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(chosen.value, batch.column(0).to_numpy())))
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                a, b, n_a, n_b, s_a, s_b = batch.columns
-                keep = _may_link(_sketches(s_a), _sketches(s_b), n_a.to_numpy(), n_b.to_numpy(), percent)
+                a, b, n_a, n_b, s_a, s_b, fine_a, fine_b = batch.columns
+                n_a, n_b = n_a.to_numpy(), n_b.to_numpy()
+                keep = _may_link(_sketches(s_a), _sketches(s_b), n_a, n_b, percent)
+                for i in np.flatnonzero(keep):
+                    keep[i] = _may_link_finely(fine_a[i], fine_b[i], int(n_a[i] + n_b[i]), percent)
                 yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    left = nodes.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("s_a"))
-    right = nodes.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("s_b"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "s_a", "s_b")
+    some = nodes.select("node", "n", "sketch", "fine").mapInArrow(in_pairs, "node long, n long, sketch binary, fine binary")
+    left, right = (some.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "sketch", "fine"))) for x in "ab")
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b", "fine_a", "fine_b")
     return both.mapInArrow(test, "a long, b long")
 
 
@@ -167,7 +210,7 @@ def _distances(pairs: DataFrame, docs: DataFrame, known: DataFrame, doc_id: str,
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(may_hold(chosen.value, batch.column(0).to_numpy())))
-            for block in W.blocks(batch.column(1), W.SPACED):
+            for block in W.blocks(batch.column(1), W.SPACED, TEXT_BYTES):
                 found = {_node(s): s.tobytes() for s in W.shingle_sets(block, size)}
                 yield pa.RecordBatch.from_arrays([pa.array([*found], pa.int64()), pa.array([*found.values()], pa.binary())], ["node", "shingles"])
 
@@ -267,10 +310,10 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
 
 def _groups(docs: DataFrame, known: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
     """(node, root) of all nodes that are connected with a smaller one."""
-    nodes = saved(known.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")), "nodes")
+    nodes = saved(known.where("n > 0").groupBy("node").agg(*(F.first(c).alias(c) for c in ("n", "sketch", "fine"))), "nodes")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        return _distances(saved(_plausible(pairs, nodes, percent), "pairs"), docs, known, doc_id, text, size)
+        return _distances(saved(_plausible(saved(pairs, "candidates"), nodes, percent), "pairs"), docs, known, doc_id, text, size)
 
     rows = saved(_regions(docs, text, size, percent), "regions")
     stars = _one_each(rows.where("node != pivot"))
@@ -294,7 +337,7 @@ def _groups(docs: DataFrame, known: DataFrame, doc_id: str, text: str, size: int
         if more.count() < SMALL_REGION:
             break
         rows = _open_rows(rows.select("key", "node", "far"), links)
-    close = _in_blocks(rows.join(nodes, "node")).mapInArrow(lambda b: _neighbours(b, percent), "a long, b long")
+    close = _in_blocks(rows.join(nodes.drop("fine"), "node")).mapInArrow(lambda b: _neighbours(b, percent), "a long, b long")
     return components(links.union(linked(close.distinct()).where(is_linked).select("a", "b")))
 
 
@@ -307,7 +350,7 @@ def group_near_duplicates(
     without shingles has its own id. Repeated rows come back as often as they came.
     """
     known = saved(_documents(docs, doc_id, text, size), "documents")
-    rooted = known.drop("sketch").join(_groups(docs, known, doc_id, text, size, percent), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = known.drop("sketch", "fine").join(_groups(docs, known, doc_id, text, size, percent), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.where("n > 0").groupBy("root").agg(F.min("id").alias("least"))
     return rooted.join(least, "root", "left").select(
         "id", "row", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id")

@@ -87,6 +87,19 @@ def test_links_with_a_pivot_of_few_regions(spark):
     assert {r.id: r.component_id for r in found} == expected
 
 
+def test_large_texts_are_told_apart_by_their_sketches(spark):
+    """Whole shingle sets are only moved for large texts that may link."""
+    words = [[f"{name}{i}" for i in range(6000)] for name in "ab"]
+    near = [*words[0][:5000], *(f"c{i}" for i in range(400)), *words[0][5000:]]
+    docs = spark.createDataFrame([(i, " ".join(w), "x") for i, w in enumerate([*words, near])], SCHEMA)
+    nodes = jaccard_join._documents(docs, "doc_id", "text", 5).cache()
+    node = {r.id: r.node for r in nodes.collect()}
+    pairs = spark.createDataFrame([(node[0], node[1]), (node[0], node[2]), (node[1], node[2])], "a long, b long")
+    assert [tuple(r) for r in jaccard_join._plausible(pairs, nodes, 80).collect()] == [(node[0], node[2])]
+    found = jaccard_join.group_near_duplicates(docs).collect()
+    assert {r.id: r.component_id for r in found} == {0: 0, 1: 1, 2: 0}
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert jaccard_join.group_near_duplicates(empty).isEmpty()
