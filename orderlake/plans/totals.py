@@ -63,7 +63,8 @@ def run_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_document(totals: DataFrame, path: str) -> None:
     """Pin totals as one nested JSON document, replacing an earlier one at ``path``."""
     document: dict = {}
-    for row in totals.sort("path").collect():
+    # A sort in Spark would compute all reports twice, first to find the bounds of its ranges.
+    for row in sorted(totals.collect(), key=lambda row: row["path"]):
         place = reduce(lambda held, name: held.setdefault(name, {}), row["path"][:-1], document)
         place[row["path"][-1]] = row["value"]
     text = json.dumps(document, indent=2, ensure_ascii=False)
