@@ -7,7 +7,7 @@ import json
 import pytest
 
 from orderlake.operators import checks
-from orderlake.plans import totals
+from orderlake.plans import reports, totals
 
 PATHS = "path array<string>, value string"
 
@@ -31,6 +31,24 @@ def test_document_is_nested_and_read_by_its_own_names(spark, tmp_path):
     assert sorted((r.path, r.value) for r in totals.read_document(spark, path).collect()) == rows
 
 
+def test_totals_are_computed_once(spark, data_dir, tmp_path, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    df = spark.createDataFrame([(["a", "1"], "5"), (["b"], "6")], PATHS)
+    totals.write_document(df.mapInArrow(count, df.schema), str(tmp_path / "totals.json"))
+    assert computed.value == 2
+
+    df = spark.createDataFrame([("orders.all", "-1")], "test_name string, value string")
+    monkeypatch.setattr(reports.controls, "control_totals", lambda raw, cfg: df.mapInArrow(count, df.schema))
+    found = {r.test_name: r.status for r in reports.control_totals_run(spark, f"{data_dir}/sf0.001").collect()}
+    assert computed.value == 3 and found["orders.all"] == "FAIL"
+
+
 def test_document_from_elsewhere(spark, tmp_path):
     """Figures written as numbers keep their digits; nulls are no figures."""
     (tmp_path / "d.json").write_text('{"x": {"price": 1.50, "n": 12, "none": null}}')
