@@ -104,3 +104,13 @@ def test_odd_data_builds_one_row_per_order(spark, data_dir):
     fact = wh.fact_orders
     assert fact.count() == fact.select("order_id").distinct().count()
     assert wh.customer_rfm.count() == wh.dim_customer.count()
+
+
+def test_item_lines_meet_orders_once_for_both_dimensions(spark, data_dir, monkeypatch):
+    matched, match = [], star.population_items
+    monkeypatch.setattr(star, "population_items", lambda *tables: matched.append(1) or match(*tables))
+    wh = Warehouse(spark, f"{data_dir}/sf0.001")
+    sold = match(wh.items, wh.orders, wh.cfg)
+    for dim, key in ((wh.dim_product, "product_id"), (wh.dim_seller, "seller_id")):
+        assert {r[0] for r in dim.select(key).collect()} == {r[0] for r in sold.select(key).distinct().collect()}
+    assert len(matched) == 1
