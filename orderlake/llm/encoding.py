@@ -24,8 +24,8 @@ from orderlake.llm import words as W
 #: Distinct pieces, and words of the tokenizer's own, that a worker keeps. Half of them stay when there are more.
 MAX_PIECES = 700_000
 MAX_WORDS = 100_000
-#: Text that is encoded at once.
-BLOCK_BYTES = 1_000_000
+#: Text that is encoded at once; the working arrays take some fifty bytes for each of its bytes.
+BLOCK_BYTES = 250_000
 
 #: Bytes that surely belong to no white space: of ASCII, and first bytes of characters.
 _SOLID = W.SPACED & (np.arange(256) < 128)

@@ -6,15 +6,17 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlake.llm import decontamination, jaccard_join, language_model, license_scan, line_dedup, packing, personal_data, quality_classifier, quality_rules, token_files
-from orderlake.llm.encoding import tokenizer_file
+from orderlake.llm.encoding import encoded, tokenizer_file
 
 TEXTS = [
     None, "", " ", "a  b", "a\n \nb", "é é “ é", "İ Σ ΣΑΣ", "it's 1 234 ５６ <|endoftext|> x", "x\n\n y!!\r\nZ",
@@ -230,3 +232,16 @@ def test_uniform_and_missing_training_texts(spark, docs, texts):
     for learns in (F.col("doc_id") >= 100, F.col("doc_id") < 100):
         found = language_model.score(both, learns).collect()
         assert len(found) == len(TEXTS) + len(texts) and all(math.isfinite(r.score) and r.score <= 1e-9 for r in found)
+
+
+def test_encoding_takes_little_memory_beside_a_long_column():
+    texts = pa.array([f"order {i} was delivered to the customer in time " * 20 for i in range(2_000)])
+    path = tokenizer_file("word_bpe_49k.json")
+    used = []
+    for _ in range(2):  # the first pass fills the lasting tables
+        tracemalloc.start()
+        ids = sum(len(found) for _, found, _ in encoded(texts, path, 1))
+        used.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert ids > 2_000 * 20 * 9
+    assert used[1] < 12_000_000
