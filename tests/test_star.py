@@ -114,3 +114,33 @@ def test_item_lines_meet_orders_once_for_both_dimensions(spark, data_dir, monkey
     for dim, key in ((wh.dim_product, "product_id"), (wh.dim_seller, "seller_id")):
         assert {r[0] for r in dim.select(key).collect()} == {r[0] for r in sold.select(key).distinct().collect()}
     assert len(matched) == 1
+
+
+def _numbered_items(spark, lines, products):
+    """The item fact of orders a, b and c for lines of (order, number, product, seller)."""
+    items = spark.createDataFrame(
+        [(*line, None, 1.0, 1.0, 0) for line in lines],
+        "order_id string, order_item_id int, product_id string, seller_id string, shipping_limit_date timestamp_ntz, "
+        "price double, freight_value double, flag_shipping_limit_anomaly int",
+    )
+    fact = spark.createDataFrame(
+        [(o, key, 1, 20170101, 0, 5, "delivered", sum(line[0] == o for line in lines)) for key, o in enumerate("abc", 1)],
+        "order_id string, order_key long, customer_key long, date_key int, is_late int, review_score int, order_status string, item_count int",
+    )
+    sellers = spark.createDataFrame([("s1", 1), ("s2", 2)], "seller_id string, seller_key long")
+    product_dim = spark.createDataFrame(products, "product_id string, product_key long")
+    return star.fact_order_items(items, fact, product_dim, sellers, items.select("product_id", "seller_id").distinct().localCheckpoint())
+
+
+def test_item_keys_skip_lines_that_the_dimensions_lack(spark):
+    lines = [("a", 1, "p1", "s1"), ("a", 2, "p9", "s1"), ("b", 1, "p2", "s1"), ("b", 2, None, "s1"), ("c", 1, "p1", "s2"), ("c", 2, "p1", "s1")]
+    found = _numbered_items(spark, lines, [("p1", 1), ("p2", 2), ("p2", 3)])
+    keys = sorted(found.select("order_item_key", "order_id", "order_item_id").collect())
+    assert keys == [(1, "a", 1), (2, "b", 1), (3, "b", 1), (4, "c", 1), (5, "c", 2)]
+
+
+def test_item_lines_are_read_once_for_the_item_fact(spark):
+    found = _numbered_items(spark, [("a", 1, "p1", "s1"), ("b", 1, "p2", "s1"), ("c", 1, "p1", "s2")], [("p1", 1), ("p2", 2)])
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("LogicalRDD" in leaf and "shipping_limit_date" in leaf for leaf in plan) == 1
+    assert [r.order_item_key for r in found.orderBy("order_id").collect()] == [1, 2, 3]
