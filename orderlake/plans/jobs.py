@@ -15,7 +15,7 @@ from orderlake.operators import checks, controls
 from orderlake.plans.warehouse import CLEAN_TABLES, MART_OBJECTS, RAW_TABLES, STAR_OBJECTS, Warehouse
 from orderlake.sources.raw import RawSource, raw_schema, read_typed_csv
 from orderlake.sources.releases import Releases
-from orderlake.sources.storage import join_files, new_run_dir
+from orderlake.sources.storage import COMPRESSION, join_files, new_run_dir
 from orderlake.sources.store import Store
 
 # ---------------------------------------------------------------- raw layer
@@ -43,7 +43,7 @@ def raw_load(
             df = spark.createDataFrame([], raw_schema(table))
         obs = Observation(f"load_{name}_{run}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            store.path("raw", f"{name}.parquet")
+            store.path("raw", f"{name}.parquet"), compression=COMPRESSION
         )
         count = int(obs.get.get("rows", 0) or 0)
         rows.append((run, name, count, source.path(table)))

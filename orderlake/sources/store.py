@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.sources.storage import path_exists
+from orderlake.sources.storage import COMPRESSION, path_exists
 
 LOG_SCHEMAS = {
     "load_log": "run_id int, table_name string, row_count bigint, source_file string",
@@ -41,7 +41,7 @@ class Store:
     def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace one layer table and return it read back (which also cuts lineage)."""
         path = self.path(layer, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path, compression=COMPRESSION)
         return self.spark.read.parquet(path)
 
     def read(self, layer: str, name: str) -> DataFrame:

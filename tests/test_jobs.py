@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +111,9 @@ def test_csv_export_joins_many_parts_in_order(spark, data_dir, tmp_path):
     assert back.count() == rfm.count()
     lines = (tmp_path / "csv" / "customer_rfm.csv").read_text(encoding="utf-8").splitlines()[1:]
     assert lines == sorted(lines)
+
+
+def test_stored_ids_take_far_less_than_a_byte_a_character(spark, tmp_path):
+    ids = spark.range(0, 20_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("order_id"))
+    assert Store(spark, str(tmp_path)).write(ids, "star", "ids").count() == 20_000
+    assert sum(part.stat().st_size for part in Path(tmp_path, "star", "ids").glob("*.parquet")) < 20_000 * 32 * 0.7
