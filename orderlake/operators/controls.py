@@ -18,6 +18,7 @@ from orderlake.operators import cleaning
 from orderlake.operators.customers import customer_rfm, rfm_scores
 from orderlake.operators.measures import month_of_date_key
 from orderlake.operators.star import delivery_days_col, is_late_col, order_person, population_orders
+from orderlake.sources.storage import keep_as_table, new_run_dir
 
 MONEY = "decimal(28,2)"
 
@@ -31,7 +32,7 @@ def _metric_rows(df: DataFrame, metrics: list[tuple[str, F.Column]]) -> DataFram
     return agg.select(F.explode(items).alias("x")).select("x.*")
 
 
-def _figures(orders: DataFrame, items: DataFrame, people: F.Column) -> list[DataFrame]:
+def _figures(orders: DataFrame, items: DataFrame, people: F.Column, n_items: F.Column) -> list[DataFrame]:
     return [
         _metric_rows(
             orders,
@@ -48,7 +49,7 @@ def _figures(orders: DataFrame, items: DataFrame, people: F.Column) -> list[Data
         _metric_rows(
             items,
             [
-                ("items.analytic", F.count(F.lit(1))),
+                ("items.analytic", n_items),
                 ("gmv.analytic", F.coalesce(F.sum("price"), F.lit(0)).cast(MONEY)),
                 ("freight.analytic", F.coalesce(F.sum("freight_value"), F.lit(0)).cast(MONEY)),
             ],
@@ -59,26 +60,38 @@ def _figures(orders: DataFrame, items: DataFrame, people: F.Column) -> list[Data
     ]
 
 
+def sold_per_order(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Number, price and freight of each order's item lines whose product and seller are known."""
+    known = items.join(products.select("product_id"), "product_id", "left_semi").join(sellers.select("seller_id"), "seller_id", "left_semi")
+    return known.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight_value")
+    )
+
+
 def control_totals(raw: dict[str, DataFrame], cfg: Settings) -> DataFrame:
-    """Figures from the raw tables with the cleaning rules only, bypassing the star schema."""
+    """Figures from the raw tables with the cleaning rules only, bypassing the star schema.
+
+    All figures of the population come from one narrow table with a row per order, which is
+    stored first, as each group of figures would else join the inputs anew.
+    """
     orders = cleaning.clean_orders(raw["orders"])
     customers = cleaning.clean_customers(raw["customers"])
     items = cleaning.clean_order_items(raw["order_items"], cfg)
-    reviews = cleaning.dedupe_reviews(raw["reviews"]).select("order_id", "review_score")
-    products = raw["products"].select("product_id")
-    sellers = raw["sellers"].select("seller_id")
+    reviews = cleaning.dedupe_reviews(raw["reviews"], ("order_id", "review_score"))
+    bought = population_orders(orders, cfg).select(
+        "order_id",
+        "customer_id",
+        C.month_label("order_purchase_timestamp").alias("month_label"),
+        is_late_col().alias("is_late"),
+        delivery_days_col().alias("delivery_days"),
+    )
     pop = (
-        order_person(population_orders(orders, cfg), customers)
+        order_person(bought, customers)
         .join(reviews, "order_id", "left")
-        .withColumn("is_late", is_late_col())
-        .withColumn("delivery_days", delivery_days_col())
-    )
-    kept = (
-        items.join(pop.select("order_id", "order_purchase_timestamp"), "order_id", "inner")
-        .join(products, "product_id", "left_semi")
-        .join(sellers, "seller_id", "left_semi")
-        .withColumn("month_label", C.month_label("order_purchase_timestamp"))
+        .join(sold_per_order(items, raw["products"], raw["sellers"]), "order_id", "left")
+        .drop("order_id", "customer_id")
     )
+    pop = keep_as_table(pop, f"{new_run_dir(pop.sparkSession, 'control-totals')}/orders")
     whole = _metric_rows(
         orders,
         [
@@ -86,7 +99,8 @@ def control_totals(raw: dict[str, DataFrame], cfg: Settings) -> DataFrame:
             ("orders.in_scope", F.count_if(C.in_scope("order_status", cfg))),
         ],
     )
-    frames = [whole, *_figures(pop, kept, F.col("customer_unique_id"))]
+    sold = pop.filter(F.col("lines").isNotNull())
+    frames = [whole, *_figures(pop, sold, F.col("customer_unique_id"), F.coalesce(F.sum("lines"), F.lit(0)))]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -103,7 +117,7 @@ def star_figures(orders: DataFrame, fact: DataFrame, fact_items: DataFrame, cfg:
         ],
     )
     items = fact_items.withColumn("month_label", month_of_date_key())
-    frames = [whole, *_figures(fact, items, F.col("customer_key"))]
+    frames = [whole, *_figures(fact, items, F.col("customer_key"), F.count(F.lit(1)))]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -6,8 +6,10 @@ import json
 
 import pytest
 
-from orderlake.operators import checks
+from orderlake.config import DEFAULT
+from orderlake.operators import checks, controls
 from orderlake.plans import reports, totals
+from orderlake.plans.warehouse import RAW_TABLES, Warehouse
 
 PATHS = "path array<string>, value string"
 
@@ -49,6 +51,12 @@ def test_totals_are_computed_once(spark, data_dir, tmp_path, monkeypatch):
     assert computed.value == 3 and found["orders.all"] == "FAIL"
 
 
+def test_groups_of_figures_do_not_join_the_inputs_anew(spark, data_dir):
+    wh = Warehouse(spark, f"{data_dir}/sf0.001")
+    found = controls.control_totals({t: wh.raw(t) for t in RAW_TABLES}, DEFAULT)
+    assert not [path for path in found.inputFiles() if path.endswith(("order_items.parquet", "customers.parquet", "reviews.parquet"))]
+
+
 def test_document_from_elsewhere(spark, tmp_path):
     """Figures written as numbers keep their digits; nulls are no figures."""
     (tmp_path / "d.json").write_text('{"x": {"price": 1.50, "n": 12, "none": null}}')
