@@ -168,12 +168,7 @@ def rfm_from_clean(
     """RFM straight from the cleaned tables: population orders, their person, and their
     sellable item lines (product and seller known), without any star object."""
     pop = order_person(population_orders(orders, cfg).select("order_id", "customer_id", "order_purchase_timestamp"), customers)
-    lines = (
-        items.join(pop.select("order_id"), "order_id", "left_semi")
-        .join(products.select("product_id"), "product_id", "left_semi")
-        .join(sellers.select("seller_id"), "seller_id", "left_semi")
-    )
-    spend = lines.groupBy("order_id").agg(F.sum("price").alias("spend"))
+    spend = sold_per_order(items, products, sellers).select("order_id", F.col("price").alias("spend"))
     base = pop.join(spend, "order_id", "left").groupBy("customer_unique_id").agg(
         F.max("order_purchase_timestamp").alias("last_purchase_ts"),
         F.countDistinct("order_id").cast("int").alias("frequency"),
@@ -182,4 +177,5 @@ def rfm_from_clean(
     base = base.withColumn(
         "recency_days", C.floor_days_between(F.col("last_purchase_ts"), C.ts_lit(cfg.snapshot))
     ).withColumn("customer_key", F.lit(None).cast("long"))
+    base = keep_as_table(base, f"{new_run_dir(base.sparkSession, 'second-rfm')}/base")
     return customer_rfm(base, rfm_scores(base, cfg)).select(*RFM_EXPORT_COLUMNS)

@@ -78,3 +78,18 @@ def test_null_reconciliation_flags_mismatch(spark):
     loaded = spark.createDataFrame([("t", "c", 1), ("t", "d", 2)], "table_name string, column_name string, nulls bigint")
     out = {r.column_name: r.status for r in checks.null_count_reconciliation(src, loaded).collect()}
     assert out == {"c": "OK", "d": "MISMATCH"}
+
+
+def test_tables_are_read_once_to_compare_them(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    left = spark.createDataFrame([(1, "a")] * 25_001 + [(2, None), (3, "c")], "n int, s string")
+    right = spark.createDataFrame([(1, "a"), (2, None), (3, "d"), (3, "d")], "n int, s string")
+    found = checks.table_diff(left.mapInArrow(count, left.schema), right, ["n", "s"]).groupBy("side", "n", "s").count().collect()
+    assert {tuple(r) for r in found} == {("left_only", 1, "a", 25_000), ("left_only", 3, "c", 1), ("right_only", 3, "d", 2)}
+    assert read.value == 25_003
