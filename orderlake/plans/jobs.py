@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.config import DEFAULT, Settings
-from orderlake.operators import checks, controls
+from orderlake.operators import checks, controls, star
 from orderlake.plans.warehouse import CLEAN_TABLES, MART_OBJECTS, RAW_TABLES, STAR_OBJECTS, Warehouse
 from orderlake.sources.raw import RawSource, raw_schema, read_typed_csv
 from orderlake.sources.releases import Releases
@@ -122,6 +122,8 @@ def star_build(spark: SparkSession, store: Store, source: RawSource, cfg: Settin
     """Write the calendar, dimensions, facts and excluded orders; check conservation and keys."""
     wh = _raw_warehouse(spark, store, source, cfg)
     wh.use(_clean_overrides(store))
+    # The marts read it too, so it is stored with the star.
+    wh.use({"order_history": store.write(star.order_history(wh.orders, wh.customers, cfg), "star", "order_history")})
     for name in STAR_OBJECTS:
         wh.use({name: store.write(wh.object(name), "star", name)})
     counts = {name: wh.built(name).count() for name in STAR_OBJECTS}
@@ -161,7 +163,7 @@ def marts_build(spark: SparkSession, store: Store, source: RawSource, cfg: Setti
     """Write the customer RFM table and the cohort retention table; check their rules."""
     wh = _raw_warehouse(spark, store, source, cfg)
     wh.use(_clean_overrides(store))
-    wh.use(_star_overrides(store))
+    wh.use(_star_overrides(store) | {"order_history": store.read("star", "order_history")})
     for name in MART_OBJECTS:
         wh.use({name: store.write(wh.object(name), "mart", name)})
     rfm, retention = wh.built("customer_rfm"), wh.built("cohort_retention")

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.config import DEFAULT
-from orderlake.operators import checks
+from orderlake.operators import checks, star
 from orderlake.plans import jobs, reports
-from orderlake.plans.warehouse import RAW_TABLES
+from orderlake.plans.warehouse import RAW_TABLES, Warehouse
 from orderlake.sources.raw import RawSource
 from orderlake.sources.store import Store
 
@@ -117,3 +117,12 @@ def test_stored_ids_take_far_less_than_a_byte_a_character(spark, tmp_path):
     ids = spark.range(0, 20_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("order_id"))
     assert Store(spark, str(tmp_path)).write(ids, "star", "ids").count() == 20_000
     assert sum(part.stat().st_size for part in Path(tmp_path, "star", "ids").glob("*.parquet")) < 20_000 * 32 * 0.7
+
+
+def test_star_and_marts_share_what_they_both_read(spark, data_dir, monkeypatch):
+    built, build = [], star.order_history
+    monkeypatch.setattr(star, "order_history", lambda *tables: built.append(1) or build(*tables))
+    assert reports.marts_build(spark, f"{data_dir}/sf0.001").count() == 2
+    assert len(built) == 1
+    base = Warehouse(spark, f"{data_dir}/sf0.001", keep=False).rfm_base
+    assert base.inputFiles() and all("/rfm_base/" in path for path in base.inputFiles())
