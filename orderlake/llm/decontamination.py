@@ -28,6 +28,8 @@ from orderlake.llm.tables import read, saved, spare_name, with_fields
 WINDOW = 13
 #: Characters of item text whose windows one broadcast may hold, about 40 bytes a character.
 MAX_ITEM_CHARS = 4_000_000
+#: Text that is searched at once, which bounds the memory of the working arrays.
+TEXT_BYTES = 1 << 19
 FOUND = T.StructType(
     [
         T.StructField("n_words", T.LongType()),
@@ -90,7 +92,7 @@ def _merge(runs: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, i
 def _scan(windows: ItemWindows, texts: pa.Array, before: list[dict | None]) -> list[dict]:
     """What each text shares with the items, joined with what earlier passes found."""
     out: list[dict] = []
-    for block in W.blocks(texts, W.ALNUM):
+    for block in W.blocks(texts, W.ALNUM, TEXT_BYTES):
         runs, items = defaultdict(list), defaultdict(set)
         for begin, end, item_ids in windows.hits(block):
             doc = int(np.searchsorted(block.word_at, begin, side="right")) - 1

@@ -31,6 +31,8 @@ from orderlake.llm.tables import key_filter, may_hold, read, saved, spare_name
 
 MIN_WORDS = 1
 NEAR_WORDS = 8
+#: Text that is worked on at once; the working arrays take some fifty bytes for each of its bytes.
+TEXT_BYTES = 1 << 19
 _STEP = 0xD1342543DE82EF95
 
 
@@ -74,7 +76,7 @@ def _in_lines(docs: DataFrame, doc_id: str, text: str, emit, schema: str) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in W.blocks(batch.column(2), W.ALNUM):
+            for block in W.blocks(batch.column(2), W.ALNUM, TEXT_BYTES):
                 if len(block.hashes):
                     lines = Lines(block)
                     which, *columns = emit(lines)

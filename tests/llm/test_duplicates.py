@@ -5,6 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from orderlake.llm import decontamination, jaccard_join, line_dedup
 
 SCHEMA = "doc_id long, text string, key string"
@@ -131,6 +135,14 @@ def test_repeated_lines_match_all_pairs(spark):
     assert {(r["at"]["id"], r["at"]["line"]) for r in found} == expected
 
 
+def test_lines_are_worked_on_in_small_blocks(spark):
+    """Sixteen texts of 100 kB, made up for the test; the words of a few of them are held at a time."""
+    docs = spark.createDataFrame([(i, "word " * 20_000) for i in range(16)], "doc_id long, text string").coalesce(1)
+    held = lambda lines: (np.arange(len(lines.start)), pa.array(np.full(len(lines.start), len(lines.total))))
+    found = line_dedup._in_lines(docs, "doc_id", "text", held, "words long").agg(F.count("*"), F.max("words")).first()
+    assert found[0] == 16 and found[1] <= 120_000
+
+
 def test_benchmark_spans(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards watch quietly tonight"
     texts = [f"Before, {item.upper()}! after it.", item[:40], None, "", "tiny ITEM here " + "word " * 57, "one two " + item]
